@@ -10,7 +10,8 @@ from cardwright.operators.cards import curate
 from cardwright.operators.search import search
 from cardwright.plans import ingest, raw_zone, search as search_jobs, serving
 from cardwright.plans.oracles import reference_sql
-from cardwright.sources.tables import read_table
+from cardwright.sources.tables import read_table, table_path
+from cardwright.spec import RAW_LINE_SCHEMA
 
 TABLES = ("feeds", "api_responses", "raw_pages", "published_cards", "search_log")
 
@@ -83,7 +84,9 @@ def test_search_many_law(spark, sf001):
 
 
 def test_curation_plan_has_no_shuffle_or_python(spark, sf001):
-    plan = curate(read_table(spark, sf001, "raw_pages"))._jdf.queryExecution().executedPlan().toString()
+    # Curation itself adds no exchange; read the file directly so the reader's small-input spread is absent.
+    lines = spark.read.schema(RAW_LINE_SCHEMA).parquet(table_path(sf001, "raw_pages"))
+    plan = curate(lines)._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan and "Python" not in plan and "BatchEvalPython" not in plan
 
 
