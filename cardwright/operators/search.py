@@ -73,22 +73,39 @@ def _term_batches(terms: DataFrame, max_batch: int) -> list[DataFrame]:
     if n <= max_batch:
         return [terms]
     batches = -(-n // max_batch)
-    bucket = F.pmod(F.xxhash64("term", "mode_used"), F.lit(batches))
-    # Every term lands in exactly one batch; all batches are searched.
+    bucket = F.pmod(F.xxhash64("_key"), F.lit(batches))
+    # Every key lands in exactly one batch; all batches are searched.
     return [terms.where(bucket == b) for b in range(batches)]
 
 
-def term_hits(docs: DataFrame, terms: DataFrame, spec: CatalogSpec = DEFAULT_SPEC,
-              max_batch: int = MAX_TERMS_PER_BATCH) -> DataFrame:
-    """Every (term, mode_used, document) match, for valid terms only.
+# Printable ASCII with no regex metacharacter: such a term means the same in regex and literal mode, and
+# under case-insensitive matching all its letter-case variants match exactly the same values.
+PLAIN_TERM = r"^[\x20-\x7E]*\z"
+REGEX_META = r"[\\^$.|?*+()\[\]{}]"
+
+
+def match_keys(terms: DataFrame) -> DataFrame:
+    """Valid (term, mode_used) pairs with ``_key``, equal for pairs that match exactly the same documents,
+    and the ``_pattern`` that key is matched with. Plain terms share the key of their lower-cased form."""
+    valid = terms.where("valid").select("term", "mode_used")
+    plain = F.col("term").rlike(PLAIN_TERM) & ~F.col("term").rlike(REGEX_META)
+    key = F.when(plain, F.concat(F.lit("plain:"), F.lower(F.col("term")))).otherwise(
+        F.concat(F.col("mode_used"), F.lit(":"), F.col("term")))
+    pattern = F.when(plain, search_pattern(F.lower(F.col("term")), F.lit("literal"))).otherwise(
+        search_pattern(F.col("term"), F.col("mode_used")))
+    return valid.select("term", "mode_used", key.alias("_key"), pattern.alias("_pattern"))
+
 
-    The term side is broadcast to a nested-loop join; the document side is scanned in place, so its
-    size never limits the plan. Term sets larger than ``max_batch`` are split into hash batches.
+def key_hits(docs: DataFrame, keyed: DataFrame, spec: CatalogSpec = DEFAULT_SPEC,
+             max_batch: int = MAX_TERMS_PER_BATCH) -> DataFrame:
+    """Every (_key, document) match: each distinct key is matched once against every document.
+
+    The key side is broadcast to a nested-loop join; the document side is scanned in place, so its size
+    never limits the plan. Key sets larger than ``max_batch`` are split into hash batches.
     """
-    valid = terms.where("valid").select("term", "mode_used",
-                                        search_pattern(F.col("term"), F.col("mode_used")).alias("_pattern"))
+    keys = keyed.select("_key", "_pattern").distinct()
     parts = []
-    for batch in _term_batches(valid, max_batch):
+    for batch in _term_batches(keys, max_batch):
         cond = matches_any([docs[c] for c in spec.search_columns], F.col("_pattern"))
         parts.append(docs.join(F.broadcast(batch), cond, "inner").drop("_pattern"))
     out = parts[0]
@@ -97,24 +114,38 @@ def term_hits(docs: DataFrame, terms: DataFrame, spec: CatalogSpec = DEFAULT_SPE
     return out
 
 
+def term_hits(docs: DataFrame, terms: DataFrame, spec: CatalogSpec = DEFAULT_SPEC,
+              max_batch: int = MAX_TERMS_PER_BATCH) -> DataFrame:
+    """Every (term, mode_used, document) match, for valid terms only."""
+    keyed = match_keys(terms)
+    hits = key_hits(docs, keyed, spec, max_batch)
+    return hits.join(keyed.select("term", "mode_used", "_key"), "_key").drop("_key")
+
+
 def ranked_hits(hits: DataFrame, k: int = 20, order: tuple[str, ...] = ("_id",),
                 by: tuple[str, ...] = ("term", "mode_used")) -> DataFrame:
-    """The first k hits per term, ranked 1..k in ``order``. Spark limits each group before the shuffle."""
+    """The first k hits per group, ranked 1..k in ``order``. Spark limits each group before the shuffle."""
     w = Window.partitionBy(*by).orderBy(*order)
     return hits.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
-def search_many(docs: DataFrame, terms: DataFrame, spec: CatalogSpec = DEFAULT_SPEC) -> DataFrame:
-    """First k documents per valid term: (term, mode_used, rank, _id)."""
-    hits = term_hits(docs.select("_id", *spec.search_columns), terms, spec)
-    return ranked_hits(hits, spec.k).select("term", "mode_used", F.col("rank").cast("int"), "_id")
+def search_many(docs: DataFrame, terms: DataFrame, spec: CatalogSpec = DEFAULT_SPEC,
+                max_batch: int = MAX_TERMS_PER_BATCH) -> DataFrame:
+    """First k documents per valid term: (term, mode_used, rank, _id). Terms that share a match key are
+    searched once; the first k are cut per key and then given to each of its terms."""
+    keyed = match_keys(terms)
+    hits = key_hits(docs.select("_id", *spec.search_columns), keyed, spec, max_batch)
+    top = ranked_hits(hits, spec.k, by=("_key",))
+    return top.join(keyed.select("term", "mode_used", "_key"), "_key").select(
+        "term", "mode_used", F.col("rank").cast("int"), "_id")
 
 
 def term_match_counts(docs: DataFrame, terms: DataFrame, spec: CatalogSpec = DEFAULT_SPEC) -> DataFrame:
     """Matches before the cut for every term of ``terms``; null for invalid terms, 0 for no hit."""
-    hits = term_hits(docs.select("_id", *spec.search_columns), terms, spec)
-    counts = hits.groupBy("term", "mode_used").agg(F.count(F.lit(1)).alias("_n")).select(
-        F.col("term").alias("_term"), F.col("mode_used").alias("_mode"), "_n")
+    keyed = match_keys(terms)
+    hits = key_hits(docs.select("_id", *spec.search_columns), keyed, spec)
+    per_key = hits.groupBy("_key").agg(F.count(F.lit(1)).alias("_n"))
+    counts = keyed.join(per_key, "_key").select(F.col("term").alias("_term"), F.col("mode_used").alias("_mode"), "_n")
     joined = terms.join(counts, F.col("term").eqNullSafe(F.col("_term")) & (F.col("mode_used") == F.col("_mode")),
                         "left")
     return joined.select("term", "mode_used", "valid", "reason",

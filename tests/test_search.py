@@ -77,9 +77,21 @@ def test_search_many_batches_cover_every_term(spark):
     docs = curated_docs(spark)
     terms = _terms(spark, [(t, m) for t, m, _ in CASES])
     whole = S.search_many(docs, terms)
-    hits = S.term_hits(docs.select("_id", "name", "text", "artist"), terms, max_batch=3)
-    split = S.ranked_hits(hits, 20).select("term", "mode_used", F.col("rank").cast("int"), "_id")
+    split = S.search_many(docs, terms, max_batch=3)
     assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, split.collect()))
+    hits = S.term_hits(docs.select("_id", "name", "text", "artist"), terms, max_batch=3)
+    ranked = S.ranked_hits(hits, 20).select("term", "mode_used", F.col("rank").cast("int"), "_id")
+    assert sorted(map(tuple, ranked.collect())) == sorted(map(tuple, whole.collect()))
+
+
+def test_case_variants_share_a_key_only_when_plain(spark):
+    pairs = [("Drake", "regex"), ("drake", "literal"), ("DRAKE", None), ("\\W", "regex"), ("\\w", "regex"),
+             ("Æther", "regex"), ("æther", "regex"), ("drake ", "regex")]
+    keys = {(r["term"], r["mode_used"]): r["_key"] for r in S.match_keys(_terms(spark, pairs)).collect()}
+    assert keys[("Drake", "regex")] == keys[("drake", "literal")] == keys[("DRAKE", "regex")]
+    assert keys[("\\W", "regex")] != keys[("\\w", "regex")]
+    assert keys[("Æther", "regex")] != keys[("æther", "regex")]
+    assert keys[("drake ", "regex")] != keys[("drake", "literal")]
 
 
 def test_envelope_nests_hits_and_keeps_empty(spark):
