@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, over the tables registered as views under
+"""DuckDB SQL stating what some jobs return, over the tables registered as views under
 their own names. Used by the tests to check the Spark jobs against an independent engine."""
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ SQL_DIR = Path(__file__).with_name("sql")
 _BLOCKS = ("card_elements", "response_facts")
 
 
-def reference_sql(name: str) -> str:
+def duckdb_sql(name: str) -> str:
     """The statement in ``sql/<name>.sql`` with its shared blocks filled in."""
     text = (SQL_DIR / f"{name}.sql").read_text(encoding="utf-8")
     for block in _BLOCKS:

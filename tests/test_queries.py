@@ -1,4 +1,4 @@
-"""Jobs over the sf0.01 tables compared with reference SQL run by DuckDB, plus plan checks."""
+"""Jobs over the sf0.01 tables compared with SQL run by DuckDB, plus plan checks."""
 
 import collections
 import datetime as dt
@@ -9,7 +9,7 @@ import pytest
 from cardwright.operators.cards import curate
 from cardwright.operators.search import search
 from cardwright.plans import ingest, raw_zone, search as search_jobs, serving
-from cardwright.plans.oracles import reference_sql
+from cardwright.plans.oracles import duckdb_sql
 from cardwright.sources.tables import read_table, table_path
 from cardwright.spec import RAW_LINE_SCHEMA
 
@@ -68,8 +68,8 @@ def _bag(rows):
 
 
 @pytest.mark.parametrize("job,sql", CHECKED, ids=[f"{j.__name__}" for j, _ in CHECKED])
-def test_job_matches_reference_sql(spark, sf001, duck, job, sql):
-    assert _bag(job(spark, sf001).collect()) == _bag(duck.execute(reference_sql(sql)).fetchall())
+def test_job_matches_duckdb_sql(spark, sf001, duck, job, sql):
+    assert _bag(job(spark, sf001).collect()) == _bag(duck.execute(duckdb_sql(sql)).fetchall())
 
 
 def test_search_many_law(spark, sf001):
