@@ -80,3 +80,37 @@ def search_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("matches"),
         F.when(F.col("valid"), F.least(F.col("matches"), F.lit(DEFAULT_SPEC.k))).cast("int").alias("returned"),
     )
+
+
+# A request logged more than this long after it was sent counts as late.
+LATE_AFTER_SECONDS = 3600
+
+
+def term_usage(requests: DataFrame) -> DataFrame:
+    """Per distinct (term, mode_used): distinct requests, sessions, first and last send time, and late
+    requests. Exact repeated log lines count once. Sessions are counted from (term, session) pairs
+    aggregated first, so a term sent by every session is never gathered as raw rows into one task."""
+    log = requests.distinct().withColumn("mode_used", mode_used(F.col("mode")))
+    late = (F.col("logged_at").cast("long") - F.col("ts").cast("long")) > LATE_AFTER_SECONDS
+    per_session = log.groupBy("search_param", "mode_used", "session_id").agg(
+        F.count(F.lit(1)).alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
+        F.count_if(late).alias("late"))
+    return per_session.groupBy(F.col("search_param").alias("term"), "mode_used").agg(
+        F.sum("n").cast("bigint").alias("requests"),
+        F.count(F.lit(1)).cast("bigint").alias("sessions"),
+        F.min("first_ts").alias("first_ts"),
+        F.max("last_ts").alias("last_ts"),
+        F.sum("late").cast("bigint").alias("late_requests"),
+    )
+
+
+def search_term_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each distinct logged term is used and answered: requests, sessions, first and last time sent,
+    late-logged requests, whether it is valid (and why not) and how many served cards it matches."""
+    log = read_table(spark, tables_dir, "search_log")
+    usage = term_usage(log)
+    counts = S.term_match_counts(_docs(spark, tables_dir), S.term_checks(log)).select(
+        F.col("term").alias("_t"), F.col("mode_used").alias("_m"), "valid", "reason", "matches")
+    joined = usage.join(counts, F.col("term").eqNullSafe(F.col("_t")) & (F.col("mode_used") == F.col("_m")), "left")
+    return joined.select("term", "mode_used", "requests", "sessions", "first_ts", "last_ts", "late_requests",
+                         "valid", "reason", "matches")

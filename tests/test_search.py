@@ -110,3 +110,17 @@ def test_match_counts(spark):
     terms = _terms(spark, [("", "regex"), ("^bog", "regex"), ("ember", "regex"), ("+1/+1", "regex")])
     got = {r["term"]: (r["valid"], r["matches"]) for r in S.term_match_counts(docs, terms).collect()}
     assert got == {"": (True, 6), "^bog": (True, 2), "ember": (True, 0), "+1/+1": (False, None)}
+
+
+def test_term_usage_counts_requests_sessions_and_late(spark):
+    import datetime as dt
+    from cardwright.plans.search import term_usage
+    t0 = dt.datetime(2026, 12, 1, 10, 0)
+    late = dt.datetime(2026, 12, 2, 10, 0)
+    # Made-up request log: a repeated line, two sessions, one late request, a missing mode.
+    rows = [(1, t0, t0, "bog", "regex"), (1, t0, t0, "bog", "regex"), (2, t0, late, "bog", None),
+            (2, late, late, "bog", "literal"), (3, t0, t0, None, "regex")]
+    log = spark.createDataFrame(rows, "session_id bigint, ts timestamp, logged_at timestamp, search_param string, mode string")
+    got = {(r["term"], r["mode_used"]): (r["requests"], r["sessions"], r["late_requests"])
+           for r in term_usage(log).collect()}
+    assert got == {("bog", "regex"): (2, 2, 1), ("bog", "literal"): (1, 1, 0), (None, "regex"): (1, 1, 0)}
