@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from cardwright.llm.words import CHECK_STEP, RunHashes, Words, text_slices
 
 ANCHORS = "doc_id long, tag int, seed long, block long, start int, windows int"
-WINDOWS = "doc_id long, tag int, hash long, check int, start int"
+WINDOWS = "doc_id long, tag int, hash long, check int, start int, windows int"
 KEPT = "doc_id long, n_words long, n_removed long, kept_text string, kept_sha256 string"
 
 
@@ -51,7 +51,7 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     firsts = windows.groupBy("hash", "check").agg(
         F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")).where("first_doc < last_doc")
     single = windows.join(firsts.select("hash", "check", "first_doc"), ["hash", "check"]) \
-        .where("doc_id > first_doc").select("doc_id", "tag", "start", F.lit(1).alias("windows"))
+        .where("doc_id > first_doc").select("doc_id", "tag", "start", "windows")
     return _with_spans(texts, whole.union(single)).mapInArrow(lambda batches: _kept(batches, window), KEPT)
 
 
@@ -105,11 +105,18 @@ def _windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.Reco
         words = Words(batch.column("text"))
         row, start = _named_windows(batch.column("spans"))
         at = start + words.row_starts[row]
+        hashes = RunHashes(words.hashes)(at, at + window)
         check = RunHashes(words.hashes, CHECK_STEP)(at, at + window) >> np.uint64(33)
+        # A text that repeats one word has many equal windows in a row: they are one line with a count.
+        new = np.ones(len(at), bool)
+        new[1:] = (np.diff(at) != 1) | (np.diff(row) != 0) | (hashes[1:] != hashes[:-1])
+        new = np.flatnonzero(new)
+        row = pa.array(row[new])
         yield pa.RecordBatch.from_arrays([
-            batch.column("doc_id").take(pa.array(row)), batch.column("tag").take(pa.array(row)),
-            pa.array(RunHashes(words.hashes)(at, at + window).view(np.int64)), pa.array(check.astype(np.int32)),
-            pa.array(start.astype(np.int32))], ["doc_id", "tag", "hash", "check", "start"])
+            batch.column("doc_id").take(row), batch.column("tag").take(row), pa.array(hashes[new].view(np.int64)),
+            pa.array(check[new].astype(np.int32)), pa.array(start[new].astype(np.int32)),
+            pa.array(np.diff(new, append=len(at)).astype(np.int32))],
+            ["doc_id", "tag", "hash", "check", "start", "windows"])
 
 
 def _kept(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
