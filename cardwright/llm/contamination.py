@@ -162,6 +162,8 @@ def aligned(texts: pa.Array, items: Items) -> tuple[np.ndarray, np.ndarray, np.n
     seed = np.repeat(first - (np.cumsum(count) - count), count) + np.arange(count.sum())
     row, item, begin = row[hit], items.seed_items[seed], place[hit] - items.seed_places[seed]
     length = np.diff(items.starts)
+    if not len(row):
+        return row, item, np.zeros(0)
 
     # Hits that would start the item at about the same word belong to one passage.
     order = np.lexsort((begin, item, row))

@@ -73,9 +73,9 @@ def with_next(docs: DataFrame) -> DataFrame:
     ranged = docs.withColumn("range", F.shiftright("doc_id", RANGE_BITS))
     firsts = saved(ranged.where("doc_id is not null").groupBy("range").agg(F.min("doc_id").alias("first_id")),
                    new_folder(docs, "first-ids"))
-    after = following(firsts.select("range"), "range")
-    guests = saved(after.join(firsts.withColumnRenamed("range", "next_range"), "next_range")
-                   .select(F.col("range").alias("guest_range"), F.col("first_id").alias("guest_id")),
+    after = following(firsts.select(F.col("range").alias("value")))
+    guests = saved(after.join(firsts.withColumnRenamed("range", "next"), "next")
+                   .select(F.col("value").alias("guest_range"), F.col("first_id").alias("guest_id")),
                    new_folder(docs, "next-ids"))
     guests = docs.join(guests, F.col("doc_id") == F.col("guest_id")) \
         .select("doc_id", "text", "hashes", F.col("guest_range").alias("range"), F.lit(True).alias("guest"))
@@ -89,20 +89,19 @@ def with_next(docs: DataFrame) -> DataFrame:
         .where("not guest").select("doc_id", "text", "hashes", "next_text", "next_hashes")
 
 
-def following(values: DataFrame, name: str) -> DataFrame:
-    """Distinct longs with the next larger one of the table as next_<name>; the largest is followed by the smallest.
+def following(values: DataFrame) -> DataFrame:
+    """(value, next) from a table of distinct longs (value): the next larger one, and after the largest the smallest.
 
     Numbers are ordered within ranges, then the ranges themselves are, so no task orders more than 65,536 of them.
     """
-    low, high = values.agg(F.min(name), F.max(name)).first()
-    within = Window.partitionBy("upper").orderBy(name)
+    low, high = values.agg(F.min("value"), F.max("value")).first()
     if low is None or high - low < 1 << 16:
-        every = values.withColumn("upper", F.lit(0))
-        return every.select(name, F.coalesce(F.lead(name).over(within), F.min(name).over(Window.partitionBy("upper")))
-                            .alias(f"next_{name}"))
-    ranged = values.withColumn("upper", F.shiftright(name, 16))
-    firsts = ranged.groupBy("upper").agg(F.min(name).alias("first"))
-    after = following(firsts.select("upper"), "upper") \
-        .join(firsts.select(F.col("upper").alias("next_upper"), "first"), "next_upper")
-    return ranged.withColumn("inner_next", F.lead(name).over(within)).join(after, "upper") \
-        .select(name, F.coalesce("inner_next", "first").alias(f"next_{name}"))
+        every = Window.partitionBy(F.lit(0))
+        return values.select("value", F.coalesce(F.lead("value").over(every.orderBy("value")), F.min("value").over(every))
+                             .alias("next"))
+    ranged = values.withColumn("range", F.shiftright("value", 16))
+    firsts = ranged.groupBy("range").agg(F.min("value").alias("first"))
+    after = following(firsts.select(F.col("range").alias("value"))) \
+        .join(firsts.withColumnRenamed("range", "next"), "next").select(F.col("value").alias("range"), "first")
+    within = F.lead("value").over(Window.partitionBy("range").orderBy("value"))
+    return ranged.withColumn("within", within).join(after, "range").select("value", F.coalesce("within", "first").alias("next"))
