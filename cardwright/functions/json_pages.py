@@ -16,5 +16,14 @@ def parse_page(body: Column, card_schema: T.StructType | None = None, spec: Cata
 
 
 def card_array(body: Column, card_schema: T.StructType | None = None, spec: CatalogSpec = DEFAULT_SPEC) -> Column:
-    """The page's card array, or null when the body does not hold one."""
-    return parse_page(body, card_schema, spec)[spec.array_field]
+    """The page's card array, or null when the body does not hold one.
+
+    An element that is not an object is a null card; the page's other cards stay. Only pages with such elements
+    are parsed element by element."""
+    strict = {"allowSingleQuotes": "false"}
+    element = spec.page_schema(card_schema)[spec.array_field].dataType.elementType
+    texts = F.from_json(body, f"`{spec.array_field}` array<string>", strict)[spec.array_field]
+    one_by_one = F.transform(texts, lambda text: F.when(text.startswith("{"), F.from_json(text, element, strict)))
+    whole = F.trim(F.translate(body, "\n\r\t", "   "))
+    return F.when(whole.startswith("{") & whole.endswith("}"),
+                  F.coalesce(F.from_json(body, spec.page_schema(card_schema), strict)[spec.array_field], one_by_one))

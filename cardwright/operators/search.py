@@ -1,19 +1,25 @@
 """Search over a card table: term checks, any-column regex filter, first k, batch search, envelopes.
 
 Matching is always done by the JVM's regex engine (``regexp_like``), in regex mode with the term as typed
-and in literal mode with the term quoted, so both modes share one notion of Unicode case folding.
+and in literal mode with the term quoted, so both modes share one notion of Unicode case folding. Batch search compares
+plain ASCII terms as folded text instead, which finds the same documents.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cardwright.functions.patterns import matches_any, mode_used, search_pattern, term_problem
 from cardwright.spec import CURATED_FIELDS, DEFAULT_SPEC, CatalogSpec
 
-# Terms broadcast to the scan in one batch at most; larger term sets are searched batch by batch.
-MAX_TERMS_PER_BATCH = 50_000
+# Characters outside ASCII that match an ASCII letter when case is ignored, and those letters.
+FOLDS_TO_ASCII = ("\u0130\u0131\u017f\u212a", "iisk")
+# Plain terms of this length or more are looked up by their rarest run of this many characters.
+GRAM = 3
 
 
 class InvalidSearchTerm(ValueError):
@@ -68,57 +74,67 @@ def term_checks(requests: DataFrame, term_col: str = "search_param", mode_col: s
     return pairs.select("term", "mode_used", reason.isNull().alias("valid"), reason.alias("reason"))
 
 
-def _term_batches(terms: DataFrame, max_batch: int) -> list[DataFrame]:
-    n = terms.count()
-    if n <= max_batch:
-        return [terms]
-    batches = -(-n // max_batch)
-    bucket = F.pmod(F.xxhash64("_key"), F.lit(batches))
-    # Every key lands in exactly one batch; all batches are searched.
-    return [terms.where(bucket == b) for b in range(batches)]
-
-
-# Printable ASCII with no regex metacharacter: such a term means the same in regex and literal mode, and
-# under case-insensitive matching all its letter-case variants match exactly the same values.
 PLAIN_TERM = r"^[\x20-\x7E]*\z"
 REGEX_META = r"[\\^$.|?*+()\[\]{}]"
 
 
+def folded(value: Column) -> Column:
+    """Text in which a lower-case ASCII term stands wherever it matches ``value`` with case ignored."""
+    return F.lower(F.translate(value, *FOLDS_TO_ASCII))
+
+
 def match_keys(terms: DataFrame) -> DataFrame:
-    """Valid (term, mode_used) pairs with ``_key``, equal for pairs that match exactly the same documents,
-    and the ``_pattern`` that key is matched with. Plain terms share the key of their lower-cased form."""
+    """Valid (term, mode_used) pairs with ``_key``, equal for pairs that match exactly the same documents, and what that
+    key is matched with: ``_plain``, a lower-case text, or else ``_pattern``. Plain are printable ASCII terms that are
+    searched literally or hold no regex metacharacter."""
     valid = terms.where("valid").select("term", "mode_used")
-    plain = F.col("term").rlike(PLAIN_TERM) & ~F.col("term").rlike(REGEX_META)
-    key = F.when(plain, F.concat(F.lit("plain:"), F.lower(F.col("term")))).otherwise(
-        F.concat(F.col("mode_used"), F.lit(":"), F.col("term")))
-    pattern = F.when(plain, search_pattern(F.lower(F.col("term")), F.lit("literal"))).otherwise(
-        search_pattern(F.col("term"), F.col("mode_used")))
-    return valid.select("term", "mode_used", key.alias("_key"), pattern.alias("_pattern"))
+    plain = F.when(F.col("term").rlike(PLAIN_TERM) & ((F.col("mode_used") == "literal") | ~F.col("term").rlike(REGEX_META)),
+                   F.lower("term"))
+    return valid.select(
+        "term", "mode_used", plain.alias("_plain"),
+        F.coalesce(F.concat(F.lit("plain:"), plain), F.concat("mode_used", F.lit(":"), "term")).alias("_key"),
+        F.when(plain.isNull(), search_pattern(F.col("term"), F.col("mode_used"))).alias("_pattern"))
 
 
-def key_hits(docs: DataFrame, keyed: DataFrame, spec: CatalogSpec = DEFAULT_SPEC,
-             max_batch: int = MAX_TERMS_PER_BATCH) -> DataFrame:
-    """Every (_key, document) match: each distinct key is matched once against every document.
+def key_hits(docs: DataFrame, keyed: DataFrame, spec: CatalogSpec = DEFAULT_SPEC) -> DataFrame:
+    """Every (_key, document) match; ``docs`` has a unique ``_id``.
 
-    The key side is broadcast to a nested-loop join; the document side is scanned in place, so its size
-    never limits the plan. Key sets larger than ``max_batch`` are split into hash batches.
+    A plain key is compared only with the documents that hold its rarest run of three characters. Shorter keys,
+    which match a large part of all documents, and real patterns are tested on every document.
     """
-    keys = keyed.select("_key", "_pattern").distinct()
-    parts = []
-    for batch in _term_batches(keys, max_batch):
-        cond = matches_any([docs[c] for c in spec.search_columns], F.col("_pattern"))
-        parts.append(docs.join(F.broadcast(batch), cond, "inner").drop("_pattern"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def term_hits(docs: DataFrame, terms: DataFrame, spec: CatalogSpec = DEFAULT_SPEC,
-              max_batch: int = MAX_TERMS_PER_BATCH) -> DataFrame:
+    keys = keyed.select("_key", "_plain", "_pattern").distinct()
+    names = [f"_folded_{c}" for c in spec.search_columns]
+    texts = docs.withColumns({name: folded(F.col(c)) for name, c in zip(names, spec.search_columns)})
+    holds = reduce(or_, [F.coalesce(F.contains(F.col(name), F.col("_plain")), F.lit(False)) for name in names])
+
+    long = F.coalesce(F.length("_plain"), F.lit(0)) >= GRAM
+    doc_grams = texts.select("_id", F.explode(F.array_distinct(F.concat(*[_grams(F.col(n)) for n in names]))).alias("_gram"))
+    frequency = doc_grams.groupBy("_gram").agg(F.count(F.lit(1)).alias("_n"))
+    rarest = keys.where(long).select("_key", "_plain", F.explode(_grams(F.col("_plain"))).alias("_gram")) \
+        .join(frequency, "_gram", "left").groupBy("_key", "_plain") \
+        .agg(F.min(F.struct(F.coalesce("_n", F.lit(0)), "_gram")).alias("_rarest")) \
+        .select("_key", "_plain", "_rarest._gram")
+    looked_up = doc_grams.join(rarest, "_gram").drop("_gram").join(texts, "_id").where(holds)
+
+    matches = F.when(F.col("_plain").isNotNull(), holds).otherwise(
+        matches_any([F.col(c) for c in spec.search_columns], F.col("_pattern")))
+    # A join without an equality needs one side on every executor. It is the terms, so documents are read in place.
+    tested = texts.join(F.broadcast(keys.where(~long)), matches)
+    columns = [*docs.columns, "_key"]
+    return looked_up.select(*columns).union(tested.select(*columns))
+
+
+def _grams(text: Column) -> Column:
+    """Distinct runs of GRAM characters; none for null or shorter texts."""
+    starts = F.sequence(F.lit(1), F.length(text) - (GRAM - 1))
+    return F.when(F.length(text) >= GRAM, F.array_distinct(F.transform(starts, lambda i: F.substring(text, i, GRAM)))) \
+        .otherwise(F.array().cast("array<string>"))
+
+
+def term_hits(docs: DataFrame, terms: DataFrame, spec: CatalogSpec = DEFAULT_SPEC) -> DataFrame:
     """Every (term, mode_used, document) match, for valid terms only."""
     keyed = match_keys(terms)
-    hits = key_hits(docs, keyed, spec, max_batch)
+    hits = key_hits(docs, keyed, spec)
     return hits.join(keyed.select("term", "mode_used", "_key"), "_key").drop("_key")
 
 
@@ -129,12 +145,11 @@ def ranked_hits(hits: DataFrame, k: int = 20, order: tuple[str, ...] = ("_id",),
     return hits.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
 
 
-def search_many(docs: DataFrame, terms: DataFrame, spec: CatalogSpec = DEFAULT_SPEC,
-                max_batch: int = MAX_TERMS_PER_BATCH) -> DataFrame:
+def search_many(docs: DataFrame, terms: DataFrame, spec: CatalogSpec = DEFAULT_SPEC) -> DataFrame:
     """First k documents per valid term: (term, mode_used, rank, _id). Terms that share a match key are
     searched once; the first k are cut per key and then given to each of its terms."""
     keyed = match_keys(terms)
-    hits = key_hits(docs.select("_id", *spec.search_columns), keyed, spec, max_batch)
+    hits = key_hits(docs.select("_id", *spec.search_columns), keyed, spec)
     top = ranked_hits(hits, spec.k, by=("_key",))
     return top.join(keyed.select("term", "mode_used", "_key"), "_key").select(
         "term", "mode_used", F.col("rank").cast("int"), "_id")

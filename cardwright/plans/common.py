@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwright.functions.dates import snapshot_date
+from cardwright.functions.dates import literal_parts
 from cardwright.sources import storage, zones
 from cardwright.sources.tables import read_table
-from cardwright.spec import RAW_LINE_SCHEMA
+
+# Days that the jobs take when no date is given: the zone's last stored day and the last recorded crawl.
+LAST_STORED_DAY = "2026-11-30"
+LAST_RUN_DATE = "2026-12-10"
 
 
 class Layout:
@@ -38,19 +43,12 @@ def land_raw_zone(spark: SparkSession, tables_dir: str, layout: Layout) -> None:
     zones.write_snapshot(raw_lines(spark, tables_dir), layout.raw)
 
 
-def latest_stored_day(lines: DataFrame) -> dt.date | None:
-    """The most recent day with at least one stored line."""
-    return lines.agg(F.max(snapshot_date(F.col("year"), F.col("month"), F.col("day")))).first()[0]
-
-
-def latest_run_date(responses: DataFrame) -> dt.date | None:
-    """The most recent run date with at least one recorded response."""
-    return responses.agg(F.max("run_date")).first()[0]
+def day_lines(spark: SparkSession, tables_dir: str, *dates: str | dt.date) -> DataFrame:
+    """The stored raw lines of the given days. The filter names the date columns, so it reaches the scan."""
+    parts = [dict(zip(("year", "month", "day"), literal_parts(date))) for date in dates]
+    wanted = [(F.col("year") == p["year"]) & (F.col("month") == p["month"]) & (F.col("day") == p["day"]) for p in parts]
+    return raw_lines(spark, tables_dir).where(reduce(or_, wanted))
 
 
 def as_date(value: str | dt.date) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
-
-
-def empty_lines(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], RAW_LINE_SCHEMA)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cardwright.functions.dates import date_parts
 from cardwright.operators import crawl as K
 from cardwright.operators.cards import curate
-from cardwright.plans.common import Layout, as_date, land_raw_zone, latest_run_date, new_layout
+from cardwright.plans.common import LAST_RUN_DATE, Layout, as_date, land_raw_zone, new_layout
 from cardwright.sources import zones
 from cardwright.sources.tables import read_table
 from cardwright.spec import CURATED_SCHEMA, RAW_LINE_SCHEMA
@@ -88,10 +88,14 @@ def ingest_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def ingest_crawls(crawls: Crawls, layout: Layout) -> None:
+def ingest_crawls(crawls: Crawls, layout: Layout, day: dt.date | None = None) -> None:
     """Write every complete crawl as its own day and feed of the raw zone (replacing only those) and
-    report the failed crawls with their reasons. Failed crawls write nothing."""
-    zones.write_snapshot(crawls.lines(), layout.raw)
+    report the failed crawls with their reasons. Failed crawls write nothing. When all crawls are of one ``day``,
+    naming it replaces the day as a whole, so no feed keeps lines of an earlier run."""
+    if day is None:
+        zones.write_snapshot(crawls.lines(), layout.raw)
+    else:
+        zones.replace_day(crawls.lines(), layout.raw, day)
     (crawls.failed().write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("run_date").parquet(f"{layout.reports}/failed_crawls"))
 
@@ -107,14 +111,10 @@ def ingest_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _written(spark, layout)
 
 
-def ingest_day(spark: SparkSession, tables_dir: str, run_date: str | dt.date | None = None) -> DataFrame:
-    """Raw snapshot lines of the complete crawls of one run date (default: the latest); other dates are
-    not read."""
-    day = as_date(run_date) if run_date is not None else latest_run_date(responses(spark, tables_dir))
+def ingest_day(spark: SparkSession, tables_dir: str, run_date: str | dt.date = LAST_RUN_DATE) -> DataFrame:
+    """Raw snapshot lines of the complete crawls of one run date; other dates are not read."""
     layout = new_layout(spark, "ingest-day")
-    if day is None:
-        return spark.createDataFrame([], RAW_LINE_SCHEMA)
-    ingest_crawls(Crawls(responses(spark, tables_dir, day)), layout)
+    ingest_crawls(Crawls(responses(spark, tables_dir, run_date)), layout, as_date(run_date))
     return _written(spark, layout)
 
 

@@ -14,7 +14,7 @@ from cardwright.operators import cards as C
 from cardwright.operators import reports as R
 from cardwright.operators.search import check_term, where_any
 from cardwright.operators.union import concat_pages
-from cardwright.plans.common import Layout, as_date, land_raw_zone, latest_stored_day, new_layout, raw_lines
+from cardwright.plans.common import LAST_STORED_DAY, day_lines, new_layout, raw_lines
 from cardwright.sources import zones
 from cardwright.sources.tables import read_table
 from cardwright.spec import CURATED_FIELDS, CURATED_SCHEMA, DEFAULT_SPEC, RAW_LINE_SCHEMA
@@ -50,12 +50,13 @@ def infer_card_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _inferred_cards(spark: SparkSession, bodies: DataFrame, folder: str, source: str) -> DataFrame:
-    # Land the bodies as JSON Lines and let the JSON reader infer this batch's own schema.
-    bodies.select("body").write.mode("overwrite").text(folder)
+    # Land the bodies as JSON Lines and let the JSON reader infer this batch's own schema. In JSON, line breaks
+    # only stand between tokens, so a body that has some becomes one line without changing its content.
+    bodies.select(F.regexp_replace("body", r"[\r\n]+", " ")).write.mode("overwrite").text(folder)
     pages = spark.read.option("mode", "PERMISSIVE").json(folder)
     if "cards" not in pages.columns or not isinstance(pages.schema["cards"].dataType, T.ArrayType):
         return spark.createDataFrame([], "source string")
-    cards = pages.select(F.explode("cards").alias("card")).where(F.col("card").isNotNull())
+    cards = pages.select(F.explode("cards").alias("card"))
     element = pages.schema["cards"].dataType.elementType
     if isinstance(element, T.StructType):
         cards = cards.select("card.*")
@@ -78,16 +79,10 @@ def raw_zone_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.zone_quality(raw_lines(spark, tables_dir))
 
 
-def curate_zone(spark: SparkSession, raw_zone: str, curated_zone: str) -> DataFrame:
-    """Curate every stored day of a raw zone into the curated zone (replacing only those days)."""
-    zones.write_snapshot(C.curate(zones.read_zone(spark, raw_zone, RAW_LINE_SCHEMA)), curated_zone)
-    return zones.read_zone(spark, curated_zone, CURATED_SCHEMA)
-
-
 def curate_day_zone(spark: SparkSession, raw_zone: str, curated_zone: str, date: str | dt.date) -> DataFrame:
     """Curate one stored day: reads only that day's files, replaces only that day's curated partitions."""
     curated = C.curate(zones.read_snapshot(spark, raw_zone, date, RAW_LINE_SCHEMA))
-    zones.write_snapshot(curated, curated_zone)
+    zones.replace_day(curated, curated_zone, date)
     return zones.read_snapshot(spark, curated_zone, date, CURATED_SCHEMA)
 
 
@@ -98,28 +93,16 @@ def curate_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return zones.read_zone(spark, layout.curated, CURATED_SCHEMA)
 
 
-def _day_or_latest(spark: SparkSession, tables_dir: str, date) -> dt.date | None:
-    return as_date(date) if date is not None else latest_stored_day(raw_lines(spark, tables_dir))
-
-
-def curate_day(spark: SparkSession, tables_dir: str, date: str | dt.date | None = None) -> DataFrame:
-    """Curated cards of one stored day (default: the latest stored day), as the daily job does."""
+def curate_day(spark: SparkSession, tables_dir: str, date: str | dt.date = LAST_STORED_DAY) -> DataFrame:
+    """Curated cards of one stored day, as the daily job does; only that day's lines are read."""
     layout = new_layout(spark, "curate-day")
-    land_raw_zone(spark, tables_dir, layout)
-    day = _day_or_latest(spark, tables_dir, date)
-    if day is None:
-        return spark.createDataFrame([], CURATED_SCHEMA)
-    return curate_day_zone(spark, layout.raw, layout.curated, day)
+    zones.replace_day(C.curate(day_lines(spark, tables_dir, date)), layout.curated, date)
+    return zones.read_snapshot(spark, layout.curated, date, CURATED_SCHEMA)
 
 
-def read_snapshot(spark: SparkSession, tables_dir: str, date: str | dt.date | None = None) -> DataFrame:
-    """Every stored line of one day (default: the latest stored day), bodies untouched."""
-    layout = new_layout(spark, "read-snapshot")
-    land_raw_zone(spark, tables_dir, layout)
-    day = _day_or_latest(spark, tables_dir, date)
-    if day is None:
-        return spark.createDataFrame([], RAW_LINE_SCHEMA)
-    return zones.read_snapshot(spark, layout.raw, day, RAW_LINE_SCHEMA)
+def read_snapshot(spark: SparkSession, tables_dir: str, date: str | dt.date = LAST_STORED_DAY) -> DataFrame:
+    """Every stored line of one day, bodies untouched."""
+    return day_lines(spark, tables_dir, date)
 
 
 def snapshot_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -141,7 +124,7 @@ def card_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
                           to_document().alias("document"))
 
 
-def search_snapshot(spark: SparkSession, tables_dir: str, date: str | dt.date | None = None,
+def search_snapshot(spark: SparkSession, tables_dir: str, date: str | dt.date = LAST_STORED_DAY,
                     term: str = "drake") -> DataFrame:
     """The first 20 cards of one stored day matching ``term``, in page order, before publishing."""
     pattern = check_term(spark, term, "regex")

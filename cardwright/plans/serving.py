@@ -16,8 +16,7 @@ from cardwright.functions.dates import literal_parts
 from cardwright.functions.documents import document_id
 from cardwright.operators import reports as R
 from cardwright.operators.cards import curate
-from cardwright.plans.common import (Layout, as_date, land_raw_zone, latest_run_date, latest_stored_day, new_layout,
-                                     raw_lines)
+from cardwright.plans.common import LAST_RUN_DATE, LAST_STORED_DAY, Layout, as_date, day_lines, new_layout
 from cardwright.plans.ingest import Crawls, ingest_crawls, responses
 from cardwright.plans.raw_zone import curate_day_zone
 from cardwright.sources import collection, storage, zones
@@ -25,6 +24,7 @@ from cardwright.sources.tables import read_table
 from cardwright.spec import CURATED_FIELDS, CURATED_SCHEMA, RAW_LINE_SCHEMA
 
 STEPS = ("ingest", "curate", "export")
+DAY_BEFORE = "2026-11-29"
 
 
 class RefreshInterrupted(RuntimeError):
@@ -55,43 +55,32 @@ def seed_collection(spark: SparkSession, tables_dir: str, target: str) -> None:
     collection.publish(read_table(spark, tables_dir, "published_cards"), target, allow_empty=True)
 
 
-def export_snapshot(spark: SparkSession, tables_dir: str, date: str | dt.date | None = None) -> DataFrame:
-    """The served collection after exporting one curated day (default: the latest stored day)."""
+def export_snapshot(spark: SparkSession, tables_dir: str, date: str | dt.date = LAST_STORED_DAY) -> DataFrame:
+    """The served collection after exporting one curated day."""
     layout = new_layout(spark, "export-snapshot")
     seed_collection(spark, tables_dir, layout.served)
-    land_raw_zone(spark, tables_dir, layout)
-    day = as_date(date) if date is not None else latest_stored_day(raw_lines(spark, tables_dir))
-    if day is not None:
-        curate_day_zone(spark, layout.raw, layout.curated, day)
-        export_day(spark, layout.curated, layout.served, day)
+    zones.replace_day(curate(day_lines(spark, tables_dir, date)), layout.curated, date)
+    export_day(spark, layout.curated, layout.served, date)
     return collection.read_published(spark, layout.served)
 
 
-def _latest_two_days(spark: SparkSession, tables_dir: str) -> list[dt.date]:
-    days = R.stored_days(raw_lines(spark, tables_dir)).select("snapshot_date").distinct()
-    return [r[0] for r in days.orderBy(F.col("snapshot_date").desc()).limit(2).collect()][::-1]
-
-
-def publish_replace(spark: SparkSession, tables_dir: str, first: str | dt.date | None = None,
-                    second: str | dt.date | None = None) -> DataFrame:
-    """Export one curated day and then another (default: the two latest stored days); the collection
-    then holds exactly the second."""
+def publish_replace(spark: SparkSession, tables_dir: str, first: str | dt.date = DAY_BEFORE,
+                    second: str | dt.date = LAST_STORED_DAY) -> DataFrame:
+    """Export one curated day and then another; the collection then holds exactly the second."""
     layout = new_layout(spark, "publish-replace")
     seed_collection(spark, tables_dir, layout.served)
-    land_raw_zone(spark, tables_dir, layout)
-    if first is None or second is None:
-        latest = _latest_two_days(spark, tables_dir)
-        first = first if first is not None else latest[0]
-        second = second if second is not None else latest[-1]
-    for day in (as_date(first), as_date(second)):
-        curate_day_zone(spark, layout.raw, layout.curated, day)
+    for day in (first, second):
+        zones.replace_day(curate(day_lines(spark, tables_dir, day)), layout.curated, day)
         export_day(spark, layout.curated, layout.served, day)
     return collection.read_published(spark, layout.served)
 
 
-def _marker(layout: Layout, run_date: dt.date, step: str) -> str:
-    y, m, d = literal_parts(run_date)
-    return f"{layout.state}/refresh-{y}-{m}-{d}/{step}.done"
+def _run_folder(spark: SparkSession, layout: Layout, run_date: dt.date) -> str:
+    """Where this run keeps its markers: the last run's folder if that run never finished, else a new one."""
+    day = f"{layout.state}/refresh-{'-'.join(literal_parts(run_date))}"
+    runs = len(storage.list_dirs(spark, day))
+    unfinished = runs and not storage.exists(spark, f"{day}/{runs - 1:06d}/{STEPS[-1]}.done")
+    return f"{day}/{runs - 1 if unfinished else runs:06d}"
 
 
 def run_refresh(spark: SparkSession, all_responses: DataFrame, layout: Layout, run_date: str | dt.date,
@@ -99,54 +88,51 @@ def run_refresh(spark: SparkSession, all_responses: DataFrame, layout: Layout, r
     """Refresh one run date: ingest its complete crawls into the raw zone (failed crawls are reported),
     curate the raw day, then replace the served collection, only after both days are written.
 
-    Steps already marked done for this run date are skipped, so running again after a stop resumes.
+    A run that stopped is resumed: its finished steps are skipped. After a finished run, the same date is refreshed
+    anew, and only feeds that are complete this time are published.
     ``stop_after`` names a step after which to stop with :class:`RefreshInterrupted`.
     Returns the published version, or None when nothing was published.
     """
     day = as_date(run_date)
+    run = _run_folder(spark, layout, day)
     for step in STEPS:
-        marker = _marker(layout, day, step)
+        marker = f"{run}/{step}.done"
         if storage.exists(spark, marker):
             continue
         result = "none"
         if step == "ingest":
-            ingest_crawls(Crawls(all_responses.where(F.col("run_date") == F.lit(day))), layout)
+            ingest_crawls(Crawls(all_responses.where(F.col("run_date") == F.lit(day))), layout, day)
         elif step == "curate":
-            zones.write_snapshot(curate(zones.read_snapshot(spark, layout.raw, day, RAW_LINE_SCHEMA)), layout.curated)
+            curate_day_zone(spark, layout.raw, layout.curated, day)
         else:
             version = export_day(spark, layout.curated, layout.served, day)
             result = "none" if version is None else str(version)
         storage.write_text(spark, marker, result)
         if stop_after == step:
             raise RefreshInterrupted(f"stopped after {step} for {day}")
-    outcome = storage.read_text(spark, _marker(layout, day, "export"))
+    outcome = storage.read_text(spark, f"{run}/export.done")
     return None if outcome in (None, "none") else int(outcome)
 
 
-def daily_refresh(spark: SparkSession, tables_dir: str, run_date: str | dt.date | None = None) -> DataFrame:
-    """The served collection after the daily refresh of one run date (default: the latest)."""
+def daily_refresh(spark: SparkSession, tables_dir: str, run_date: str | dt.date = LAST_RUN_DATE) -> DataFrame:
+    """The served collection after the daily refresh of one run date."""
     layout = new_layout(spark, "daily-refresh")
-    recorded = responses(spark, tables_dir)
-    day = as_date(run_date) if run_date is not None else latest_run_date(recorded)
     seed_collection(spark, tables_dir, layout.served)
-    if day is not None:
-        run_refresh(spark, recorded, layout, day)
+    run_refresh(spark, responses(spark, tables_dir), layout, run_date)
     return collection.read_published(spark, layout.served)
 
 
-def refresh_restart(spark: SparkSession, tables_dir: str, run_date: str | dt.date | None = None) -> DataFrame:
+def refresh_restart(spark: SparkSession, tables_dir: str, run_date: str | dt.date = LAST_RUN_DATE) -> DataFrame:
     """A daily refresh stopped after ingest, started again and stopped after curate, then started again
     to completion; the collection ends as one uninterrupted run leaves it."""
     layout = new_layout(spark, "refresh-restart")
     recorded = responses(spark, tables_dir)
-    day = as_date(run_date) if run_date is not None else latest_run_date(recorded)
     seed_collection(spark, tables_dir, layout.served)
-    if day is not None:
-        for stop in ("ingest", "curate", None):
-            try:
-                run_refresh(spark, recorded, layout, day, stop_after=stop)
-            except RefreshInterrupted:
-                continue
+    for stop in ("ingest", "curate", None):
+        try:
+            run_refresh(spark, recorded, layout, run_date, stop_after=stop)
+        except RefreshInterrupted:
+            continue
     return collection.read_published(spark, layout.served)
 
 

@@ -4,8 +4,9 @@ The driver fetches the first page once to read ``total-count`` and plans page ra
 their ranges in parallel. A feed with a URL template (``{page}``) is split into ranges of
 ``pages_per_partition`` pages, capped at ``max_partitions`` to respect rate limits; a feed that only offers
 ``next`` links is read by one task that follows them. Each request has a timeout and is retried on
-429 and 5xx with back-off; a page that still fails makes the read fail, so a truncated crawl is never
-returned as complete.
+429 and 5xx with back-off; a page that still fails makes the read fail. The last planned page's ``next`` links
+are followed to their end, so a catalog that grows, or has smaller pages than expected, is still read whole.
+Without a ``total-count`` the pages can't be planned, and one task follows the links from the first page.
 
 Rows: ``page int, url string, status int, headers map<string,string>, body string``.
 
@@ -93,6 +94,8 @@ class Fetcher:
 
 
 class PageRange(InputPartition):
+    """Pages ``first`` to ``last``; with ``follow_links`` also all pages that the last one leads to."""
+
     def __init__(self, first: int, last: int, follow_links: bool = False):
         self.first, self.last, self.follow_links = first, last, follow_links
 
@@ -114,23 +117,25 @@ class PagedApiReader(DataSourceReader):
         if not self.template:
             return [PageRange(1, 1, follow_links=True)]
         _, headers, _ = self.fetcher.fetch(self.url)
-        total = int((header(headers, "total-count") or "0").strip())
-        n_pages = max(1, math.ceil(total / self.page_size))
+        total = (header(headers, "total-count") or "").strip()
+        if not total:
+            return [PageRange(1, 1, follow_links=True)]
+        on_page = (header(headers, "count") or "").strip()
+        n_pages = max(1, math.ceil(int(total) / (int(on_page or 0) or self.page_size)))
         per = max(self.pages_per_partition, math.ceil(n_pages / self.max_partitions))
-        return [PageRange(p, min(p + per - 1, n_pages)) for p in range(1, n_pages + 1, per)]
+        return [PageRange(p, min(p + per - 1, n_pages), follow_links=p + per > n_pages)
+                for p in range(1, n_pages + 1, per)]
 
     def read(self, partition: PageRange):
-        if partition.follow_links:
-            url, page = self.url, 1
-            while url:
-                status, headers, body = self.fetcher.fetch(url)
-                yield (page, url, status, headers, body)
-                url, page = next_link(headers), page + 1
-            return
-        for page in range(partition.first, partition.last + 1):
-            url = self._page_url(page)
+        url, page = self._page_url(partition.first), partition.first
+        while url:
             status, headers, body = self.fetcher.fetch(url)
             yield (page, url, status, headers, body)
+            page += 1
+            if page <= partition.last:
+                url = self._page_url(page)
+            else:
+                url = next_link(headers) if partition.follow_links else None
 
 
 class PagedApiDataSource(DataSource):

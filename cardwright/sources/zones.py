@@ -43,6 +43,14 @@ def day_path(zone: str, date: str | dt.date, feed_id: int | None = None) -> str:
     return path if feed_id is None else f"{path}/feed_id={feed_id}"
 
 
+def replace_day(df: DataFrame, zone: str, date: str | dt.date, pages_per_file: int = PAGES_PER_FILE) -> None:
+    """Replace one day of all feeds with ``df``. Feeds without rows in ``df`` lose the day, and other days stay."""
+    rows = df.drop(*[c for c in ZONE_PARTITIONS if c != "feed_id"])
+    (rows.repartition("feed_id", F.floor(F.col("page") / pages_per_file))
+         .write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("feed_id")
+         .parquet(day_path(zone, date)))
+
+
 def write_day(df: DataFrame, zone: str, feed_id: int, date: str | dt.date) -> None:
     """Replace one feed and day with ``df`` (static overwrite of that one directory). An empty ``df``
     leaves the day present and empty."""

@@ -73,13 +73,11 @@ def test_search_many_equals_single_search_per_term(spark):
         assert got == [r["_id"] for r in S.search(docs, term, mode).collect()]
 
 
-def test_search_many_batches_cover_every_term(spark):
+def test_hits_ranked_per_term_equal_search_many(spark):
     docs = curated_docs(spark)
     terms = _terms(spark, [(t, m) for t, m, _ in CASES])
     whole = S.search_many(docs, terms)
-    split = S.search_many(docs, terms, max_batch=3)
-    assert sorted(map(tuple, whole.collect())) == sorted(map(tuple, split.collect()))
-    hits = S.term_hits(docs.select("_id", "name", "text", "artist"), terms, max_batch=3)
+    hits = S.term_hits(docs.select("_id", "name", "text", "artist"), terms)
     ranked = S.ranked_hits(hits, 20).select("term", "mode_used", F.col("rank").cast("int"), "_id")
     assert sorted(map(tuple, ranked.collect())) == sorted(map(tuple, whole.collect()))
 
