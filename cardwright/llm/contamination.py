@@ -1,7 +1,9 @@
 """Find documents that hold test items, copied, edited or paraphrased in part.
 
-Runs of three words that are rare in the corpus seed the search: a document with some of an item's rarest runs is
-aligned with the item by the Smith-Waterman method, whose score tells how much of the item the document holds.
+Pairs of neighbouring words that are rare in the corpus seed the search: a document with some of an item's rarest pairs
+is aligned with the item by the Smith-Waterman method, whose score tells how much of the item the document holds. Every
+point that an edited copy loses in the score breaks one pair at most. So an item has more seeds than the least score lets
+a copy lose points, and no copy that reaches the score goes unseen, whichever pairs it breaks.
 Items are taken in blocks of bounded size. A block is sent to all executors, documents are read where they lie.
 """
 
@@ -22,9 +24,9 @@ from cardwright.llm.words import RunHashes, Words, text_slices
 LETTERS = np.zeros(256, np.uint8)
 LETTERS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = 1
 
-SEED_WORDS = 3
-#: Part of an item's runs that serve as seeds, the rarest first, and how many of them a passage must hold.
-RAREST, LEAST_SEEDS = 0.5, 2
+SEED_WORDS = 2
+#: How many of an item's seeds a passage must hold. More make more seeds, some of them common, but fewer alignments.
+LEAST_SEEDS = 2
 BLOCK_WORDS = 1 << 20
 #: Cells of one batch of alignments.
 CELLS = 1 << 20
@@ -32,11 +34,12 @@ CELLS = 1 << 20
 
 @dataclass
 class Items:
-    """A block of test items: their words, and the seeds with the item and place of each."""
+    """A block of test items: their words, the points that a copy may lose, and the seeds with the item and place of each."""
 
     ids: np.ndarray
     words: np.ndarray
     starts: np.ndarray
+    losses: np.ndarray
     seeds: np.ndarray
     seed_items: np.ndarray
     seed_places: np.ndarray
@@ -47,11 +50,12 @@ def find_contaminated(docs: DataFrame, items: DataFrame, least_score: float = 0.
 
     The score is the best local alignment (match 1, change or gap -1) divided by the item's number of words: 1 for a
     whole copy, 0.6 for one with every fifth word changed. Items without words, or without item_id, match nothing;
-    texts that are null or empty hold nothing. Items with fewer than three words are one seed.
+    texts that are null or empty hold nothing. A copy shares a pair of neighbouring words with its item, or the item's only
+    word.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     found = [docs.mapInArrow(_matches(_shared(docs, block), least_score), "doc_id long, item_id long, score double")
-             for block in item_blocks(docs, items)]
+             for block in item_blocks(docs, items, least_score)]
     out = found[0] if found else docs.sparkSession.createDataFrame([], "doc_id long, item_id long, score double")
     for more in found[1:]:
         out = out.union(more)
@@ -60,12 +64,12 @@ def find_contaminated(docs: DataFrame, items: DataFrame, least_score: float = 0.
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, least_score: float = 0.6) -> DataFrame:
     """The rows of ``docs`` (any columns, ``text`` among them) that hold no item."""
-    for block in item_blocks(docs, items):
+    for block in item_blocks(docs, items, least_score):
         docs = docs.mapInArrow(_clean(_shared(docs, block), least_score), docs.schema)
     return docs
 
 
-def item_blocks(docs: DataFrame, items: DataFrame) -> Iterator[Items]:
+def item_blocks(docs: DataFrame, items: DataFrame, least_score: float) -> Iterator[Items]:
     """Items with their seeds, at most about BLOCK_WORDS words at a time."""
     items = items.where("item_id is not null and text is not null").select(F.col("item_id").cast("long"), "text")
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
@@ -73,8 +77,10 @@ def item_blocks(docs: DataFrame, items: DataFrame) -> Iterator[Items]:
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
         words = Words(pa.array([row.text for row in rows], pa.string()), LETTERS, fold_case=True)
+        length = np.diff(words.row_starts)
+        losses = length - np.ceil(least_score * length - 1e-9).astype(np.int64)
         yield _with_rare_seeds(docs, Items(np.array([row.item_id for row in rows], np.int64), words.hashes, words.row_starts,
-                                           *_runs(words)))
+                                           losses, *_runs(words)))
 
 
 def _runs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -90,7 +96,7 @@ def _runs(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _with_rare_seeds(docs: DataFrame, items: Items) -> Items:
     """Keep each item's rarest runs, by the number of documents that hold them; ties go by hash.
 
-    Every item keeps its share of seeds, however often it was copied itself."""
+    An item keeps LEAST_SEEDS more than a copy can break, however often it was copied itself."""
     runs = np.unique(items.seeds)
     shared = docs.sparkSession.sparkContext.broadcast(runs)
 
@@ -113,9 +119,10 @@ def _with_rare_seeds(docs: DataFrame, items: Items) -> Items:
     owner = items.seed_items[order]
     per_item = np.bincount(owner, minlength=len(items.ids))
     rank = np.arange(len(owner)) - (np.cumsum(per_item) - per_item)[owner]
-    kept = order[rank < np.maximum(np.ceil(RAREST * per_item), 2 * LEAST_SEEDS)[owner]]
+    kept = order[rank < (items.losses + LEAST_SEEDS)[owner]]
     kept = kept[np.argsort(items.seeds[kept], kind="stable")]
-    return Items(items.ids, items.words, items.starts, items.seeds[kept], items.seed_items[kept], items.seed_places[kept])
+    return Items(items.ids, items.words, items.starts, items.losses, items.seeds[kept], items.seed_items[kept],
+                 items.seed_places[kept])
 
 
 def _lookup(known: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -169,15 +176,16 @@ def aligned(texts: pa.Array, items: Items) -> tuple[np.ndarray, np.ndarray, np.n
     order = np.lexsort((begin, item, row))
     row, item, begin, seed = row[order], item[order], begin[order], seed[order]
     new = np.ones(len(row), bool)
-    new[1:] = (np.diff(row) != 0) | (np.diff(item) != 0) | (np.diff(begin) > length[item[1:]] // 4 + 1)
+    new[1:] = (np.diff(row) != 0) | (np.diff(item) != 0) | (np.diff(begin) > items.losses[item[1:]])
     passage = np.cumsum(new) - 1
     starts = np.flatnonzero(new)
-    different = np.bincount(np.unique(np.stack([passage, seed]), axis=1)[0], minlength=len(starts))
-    enough = different >= np.minimum(LEAST_SEEDS, np.bincount(items.seed_items, minlength=len(length))[item[starts]])
+    different = np.bincount(np.unique(passage * len(items.seeds) + seed) // len(items.seeds), minlength=len(starts))
+    unbroken = np.bincount(items.seed_items, minlength=len(length)) - items.losses
+    enough = different >= unbroken[item[starts]]
     ends = np.append(starts[1:], len(row)) - 1
     row, item, low, high = (x[enough] for x in (row[starts], item[starts], begin[starts], begin[ends]))
 
-    slack = length[item] // 4 + 1
+    slack = items.losses[item]
     size = np.diff(words.row_starts)[row]
     left = np.clip(low - slack, 0, size) + words.row_starts[row]
     right = np.clip(high + length[item] + slack, 0, size) + words.row_starts[row]

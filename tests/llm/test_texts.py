@@ -82,6 +82,25 @@ def test_contamination_finds_edited_items(spark, odd_docs):
     assert contamination.find_contaminated(docs, items.limit(0)).count() == 0
 
 
+def test_every_copy_that_reaches_the_score_is_found(spark):
+    # Made-up items of several lengths and edited copies of them.
+    edits = {"fifth word changed": lambda i, w: ["changed"] if i % 5 == 2 else [w],
+             "word after every fourth": lambda i, w: [w, "added"] if i % 4 == 3 else [w],
+             "word after every third": lambda i, w: [w, "added"] if i % 3 == 2 else [w],
+             "block in the middle": lambda i, w: ["more"] * 5 + [w] if i == 7 else [w]}
+    items, docs = [], []
+    for item_id, size in enumerate((5, 15, 40, 60)):
+        item = [f"q{item_id}x{i}" for i in range(size)]
+        items.append((item_id, " ".join(item)))
+        docs += [(10 * item_id + k, " ".join(["before"] * 9 + [x for i, w in enumerate(item) for x in edit(i, w)] + ["after"] * 9))
+                 for k, edit in enumerate(edits.values())]
+    items = spark.createDataFrame(items, "item_id long, text string")
+    alone = [docs, [*docs, *((100 + i.item_id, i.text) for i in items.collect())]]  # without and with whole copies
+    for rows in alone:
+        found = contamination.find_contaminated(spark.createDataFrame(rows, "doc_id long, text string"), items).collect()
+        assert {r.doc_id for r in found} == {r[0] for r in rows}
+
+
 def test_mix_meets_targets(spark, odd_docs):
     rows = [(i, "word " * (1 + i % 50), "abc"[i % 3] if i % 7 else None) for i in range(3000)]
     docs = spark.createDataFrame(rows, DOCS)
