@@ -1,6 +1,9 @@
+import random
+
 import pytest
 
 from cardwright.llm import boilerplate, contamination, licences, mixing, personal_data, quality, sketches
+from cardwright.llm.simhash import drop_near_duplicates
 from cardwright.llm.webpages import extract_main_text, main_text
 from pyspark.sql import functions as F
 
@@ -16,6 +19,22 @@ def test_site_lines_are_judged_by_site(spark, odd_docs):
     assert sorted(r.text or "" for r in odd.collect()) == sorted(r.text or "" for r in odd_docs.collect())
 
 
+def test_copies_are_no_site_lines(spark):
+    # Made-up pages of one source: a third are exact and near copies of one text, all others have a menu.
+    pick = random.Random(1)
+    line = lambda: " ".join(f"w{pick.randrange(5000)}" for _ in range(12))
+    story = [line() for _ in range(20)]
+    near = [[" ".join("edited" + str(i) if pick.random() < 0.02 else w for w in part.split()) for part in story] for i in range(100)]
+    pages = [story] * 100 + near + [["Home News Contact", *(line() for _ in range(8))] for _ in range(400)]
+    docs = spark.createDataFrame([(i, "\n".join(page), "a") for i, page in enumerate(pages)], DOCS)
+    got = boilerplate.drop_site_lines(docs)
+    texts = {r.doc_id: r.text for r in got.collect()}
+    assert all(texts[i] == "\n".join(pages[i]) for i in range(200))
+    assert all(texts[i] == "\n".join(pages[i][1:]) for i in range(200, 600))
+    kept = {r.text for r in drop_near_duplicates(got).collect()}
+    assert "\n".join(story) in kept and len(kept) >= 401
+
+
 def test_sketches(spark, odd_docs):
     text = " ".join(f"w{i}" for i in range(4000))
     rows = spark.createDataFrame([(text, text + " and more", " ".join(f"w{i}" for i in range(1000)), "w1 w2 other")],
