@@ -2,7 +2,7 @@
 
 Every block of text has a path of tags from the page's root. Paths of articles hold long texts with much punctuation,
 paths of menus and notices many short ones. Both are summed per path, fused into one score and smoothed along the
-page. Blocks above the page's mean are content, and the article is the element that holds nearly all of it.
+page. Blocks above the page's mean are content. The article is the element that holds nearly all of it.
 """
 
 from __future__ import annotations
@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 #: Elements that are never part of an article. A header is one too, unless it stands inside the article.
 ASIDE = frozenset("head nav footer aside form button select menu dialog noscript template svg object iframe canvas "
                   "audio video".split())
-#: Names in an element's class, id or role that mark menus, notices, adverts, forms and reader comments.
+#: Names in an element's class, id or role that mark menus, notices, adverts, forms and reader comments. Wrappers of the
+#: main text can have such names too, see PageTree.
 ASIDE_NAMES = re.compile(
     r"\b(?:class|id|role)\s*=\s*[\"']?(?:[^\"'>]*\s)?(?!(?:has|with|no)[-_])(?:\w+[-_])*?"
-    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|login|masthead|menu|modal|nav\w*|newsletter|"
+    r"(?P<word>ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|login|masthead|menu|modal|nav\w*|newsletter|"
     r"notices?|popup|promo\w*|related|replies|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|"
     r"widget)(?![a-z])", re.I)
+COMMENTS = re.compile("comment|disqus|replies", re.I)
 #: Elements that can hold an article, and those that separate blocks of text.
 HOLDERS = frozenset("body article main section div td".split())
 BLOCKS = HOLDERS | frozenset(
@@ -70,21 +72,25 @@ def main_text(page: str) -> str:
     fused = np.log1p(np.bincount(paths, sizes) / count) * (1 + np.log1p(np.bincount(paths, marks) / count))
     around = len(SMOOTHING) // 2
     smooth = np.convolve(np.pad(fused[paths], around, mode="edge"), SMOOTHING, "valid")
-    content = np.where(smooth >= smooth.mean() - 1e-9, sizes, 0)
-    first, last = tree.article(owners, content)
-    return "\n\n".join(text for owner, text in tree.blocks if first <= owner <= last)
+    least = smooth.mean() - 1e-9
+    first, last = tree.article(owners, np.where(smooth >= least, sizes, 0))
+    kept = (first <= owners) & (owners <= last)
+    return "\n\n".join(text for (_, text), keep in zip(tree.blocks, kept) if keep)
 
 
 class PageTree:
     """Elements of a page in the order in which they open, and its blocks of text as (element, text).
 
-    Text in menus, forms, scripts and the like is left out.
+    Text in menus, forms, scripts and the like is left out. So is text in elements with one of ASIDE_NAMES, except where
+    the name can't mean that: on an element around the page's main or longest article element, and on elements that hold
+    most of the text, alone or together with others of that name. Reader comments can be longer than the article, so
+    their names only count for nothing if the page has no other text.
     """
 
     def __init__(self, page: str):
         self.tags, self.parents, self.paths, self.aside, self.blocks = ["#page"], [0], [0], [False], []
         self._known_paths: dict[tuple[int, str], int] = {}
-        self._open, self._pieces, self._owner = [0], [], 0
+        self._open, self._pieces, self._texts, self._named = [0], [], [], {}
         at = 0
         for markup in MARKUP.finditer(page):
             self._text(page[at: markup.start()])
@@ -101,6 +107,11 @@ class PageTree:
                     self._start(tag, markup["attributes"])
         self._text(page[at:])
         self._end_block()
+        left_out = self._left_out() if self._named else np.zeros(len(self.tags), bool)
+        for pieces in self._texts:
+            pieces = [(element, text) for element, text in pieces if not left_out[element]]
+            if text := " ".join(html.unescape("".join(text for _, text in pieces)).split()):
+                self.blocks.append((next(element for element, text in pieces if text.strip()), text))
 
     def article(self, owners: np.ndarray, content: np.ndarray) -> tuple[int, int]:
         """First and last element of the innermost holder of nearly all content, or of the article around it."""
@@ -115,16 +126,51 @@ class PageTree:
             outer = self.parents[outer]
         return (outer or found), int(last[outer or found])
 
+    def _left_out(self) -> np.ndarray:
+        """Which elements stand in one whose name marks it as no part of the article."""
+        sizes = np.zeros(len(self.tags) + 1, np.int64)
+        for pieces in self._texts:
+            for element, text in pieces:
+                sizes[element + 1] += len(text.strip())
+        before = np.cumsum(sizes)
+        ends = np.arange(1, len(self.tags) + 1)  # an element's descendants follow it directly
+        for element in range(len(self.tags) - 1, 0, -1):
+            ends[self.parents[element]] = max(ends[self.parents[element]], ends[element])
+        held = before[ends] - before[:-1]
+        named, comments = np.zeros(len(self.tags), bool), np.zeros(len(self.tags), bool)
+        for e, word in self._named.items():
+            named[e: ends[e]] = True
+            comments[e: ends[e]] |= bool(COMMENTS.match(word))
+        article = max((e for e, tag in enumerate(self.tags) if tag in ("article", "main") and not comments[e]),
+                      key=lambda e: (self.tags[e] == "main", held[e]), default=0)
+        if named[article] and held[article] < sizes[1:][~named].sum():
+            article = 0  # a teaser of another page
+        inside = lambda e: max(0, before[min(ends[e], ends[article])] - before[max(e, article)])
+
+        def wraps(element: int, word: str, size: int) -> bool:
+            return size >= held[0] if COMMENTS.match(word) else 2 * size > held[article]
+
+        marked = {e: word for e, word in self._named.items()
+                  if not (e <= article < ends[e] and article) and not wraps(e, word, inside(e))}
+        together, reached = dict.fromkeys(marked.values(), 0), dict.fromkeys(marked.values(), 0)
+        for e, word in marked.items():
+            if e >= reached[word]:  # not within another one of that name
+                together[word] += inside(e)
+                reached[word] = ends[e]
+        out = np.zeros(len(self.tags), bool)
+        for e, word in marked.items():
+            if not wraps(e, word, together[word]):
+                out[e: ends[e]] = True
+        return out
+
     def _text(self, text: str) -> None:
         if text and not self.aside[self._open[-1]]:
-            if not self._pieces or not self._pieces[-1].strip():
-                self._owner = self._open[-1]
-            self._pieces.append(text)
+            self._pieces.append((self._open[-1], text))
 
     def _end_block(self) -> None:
-        if text := " ".join(html.unescape("".join(self._pieces)).split()):
-            self.blocks.append((self._owner, text))
-        self._pieces.clear()
+        if self._pieces:
+            self._texts.append(self._pieces)
+            self._pieces = []
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag == "body":
@@ -134,8 +180,10 @@ class PageTree:
         if tag in ("li", "tr", "td", "dd", "dt") and self.tags[self._open[-1]] == tag:
             self._open.pop()
         parent = self._open[-1]
-        aside = self.aside[parent] or tag in ASIDE or tag == "header" and not self._inside_article() or bool(
-            attributes and tag not in ("html", "body", "main", "article") and ASIDE_NAMES.search(attributes))
+        aside = self.aside[parent] or tag in ASIDE or tag == "header" and not self._inside_article()
+        if attributes and not aside and tag not in ("html", "body", "main", "article"):
+            if name := ASIDE_NAMES.search(attributes):
+                self._named[len(self.tags)] = name["word"].lower()
         self._open.append(len(self.tags))
         self.tags.append(tag)
         self.parents.append(parent)

@@ -77,6 +77,24 @@ def test_main_text():
         f"{story.strip()}\n\n{story.strip()}"
 
 
+STORY = "This is a sentence of the story, with a comma. " * 5
+
+
+@pytest.mark.parametrize("name", ["elementor-widget elementor-widget-text-editor", "content-sidebar-wrap", "page-with-sidebar"])
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+def test_wrappers_named_like_menus_keep_their_text(name, tag):
+    menu = '<div class="sidebar"><ul><li>Home</li><li>News</li></ul></div>'
+    text = f"{STORY.strip()}\n\n{STORY.strip()}"
+    assert main_text(f'<body><div class="{name}"><{tag}><p>{STORY}</p><p>{STORY}</p></{tag}>{menu}</div></body>') == text
+    parts = f'<div class="{name}"><p>{STORY}</p></div>' * 2
+    assert main_text(f"<body><{tag}>{parts}</{tag}></body>") == text
+
+
+def test_long_comments_stay_out():
+    comments = f'<div class="comments"><article class="comment">{STORY}</article>' + f"<p>{STORY}</p>" * 9 + "</div>"
+    assert main_text(f"<body><div><p>{STORY}</p><p>{STORY}</p></div>{comments}</body>") == f"{STORY.strip()}\n\n{STORY.strip()}"
+
+
 @pytest.mark.parametrize("page", ["", "   ", "<p>", "<", "<!-- ", "<script>x", "</div></p>", "<a b='", "<div>" * 3000])
 def test_broken_pages_have_no_text(page):
     assert main_text(page).strip("<a b='") == ""
