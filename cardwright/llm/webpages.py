@@ -2,7 +2,8 @@
 
 Every block of text has a path of tags from the page's root. Paths of articles hold long texts with much punctuation,
 paths of menus and notices many short ones. Both are summed per path, fused into one score and smoothed along the
-page. Blocks above the page's mean are content. The article is the element that holds nearly all of it.
+page. Blocks above the page's mean are content. The article is the element that holds nearly all of it, with the content
+around that element unless the page marks its article itself.
 """
 
 from __future__ import annotations
@@ -27,6 +28,7 @@ ASIDE_NAMES = re.compile(
     r"notices?|popup|promo\w*|related|replies|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|"
     r"widget)(?![a-z])", re.I)
 COMMENTS = re.compile("comment|disqus|replies", re.I)
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that can hold an article, and those that separate blocks of text.
 HOLDERS = frozenset("body article main section div td".split())
 BLOCKS = HOLDERS | frozenset(
@@ -75,6 +77,10 @@ def main_text(page: str) -> str:
     least = smooth.mean() - 1e-9
     first, last = tree.article(owners, np.where(smooth >= least, sizes, 0))
     kept = (first <= owners) & (owners <= last)
+    if tree.tags[first] not in ("article", "main"):
+        kept |= fused[paths] >= least
+        for block in range(len(kept) - 2, -1, -1):  # a heading belongs to the text below it
+            kept[block] |= kept[block + 1] and tree.tags[owners[block]] in HEADINGS
     return "\n\n".join(text for (_, text), keep in zip(tree.blocks, kept) if keep)
 
 

@@ -95,6 +95,11 @@ def test_long_comments_stay_out():
     assert main_text(f"<body><div><p>{STORY}</p><p>{STORY}</p></div>{comments}</body>") == f"{STORY.strip()}\n\n{STORY.strip()}"
 
 
+def test_text_around_the_largest_element_is_kept():
+    page = f"<body><ul><li>Home</li><li>News</li></ul><div><h1>Title</h1><p>{STORY}</p><div>" + f"<p>{STORY}</p>" * 8 + "</div></div></body>"
+    assert main_text(page) == "\n\n".join(["Title", *[STORY.strip()] * 9])
+
+
 @pytest.mark.parametrize("page", ["", "   ", "<p>", "<", "<!-- ", "<script>x", "</div></p>", "<a b='", "<div>" * 3000])
 def test_broken_pages_have_no_text(page):
     assert main_text(page).strip("<a b='") == ""
