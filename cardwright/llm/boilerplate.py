@@ -13,14 +13,15 @@ MARKS = (0, 0x2545F4914F6CDD1D, 0x5851F42D4C957F2D, 0x14057B7EF767814F, 0x369DEA
 LEAST_DIFFERENT = 1 / 3
 
 
-def drop_site_lines(docs: DataFrame, site: str = "source", ratio: float = 0.1, least_pages: int = 5) -> DataFrame:
+def drop_site_lines(docs: DataFrame, site: str = "source", ratio: float = 0.02, least_pages: int = 5) -> DataFrame:
     """``docs`` (text, ``site`` and any other columns) without site-wide lines, plus line_count and line_drops.
 
     A line goes if more than ``ratio`` of its site's pages, and at least ``least_pages`` of them, have it. Lines are
     compared without surrounding spaces; repeats within a page count once, and blank lines always stay. Pages without
     a site form a site of their own. A null text stays null and has no lines; a text whose lines all go becomes empty.
 
-    Copies of a text count as one page. Lines that only near copies share stay as well: their pages are alike beyond the
+    Menus and standing headings begin at one to four hundredths of a site's pages; below two, ordinary short sentences
+    would go too. Copies of a text count as one page. Lines that only near copies share stay as well: their pages are alike beyond the
     line, so they have few different sketches, while pages with a common menu have about as many as other pages.
 
     A site's dropped lines number at most its mean lines per page divided by ``ratio``, so they fit one array per
@@ -57,9 +58,15 @@ def drop_site_lines(docs: DataFrame, site: str = "source", ratio: float = 0.1, l
 
 def _sketch(text: F.Column) -> F.Column:
     """Near copies have most of these values in common, other texts few."""
-    words = F.split(text, r"\s+")
+    words = F.split(text, " ")
     pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), lambda a, b: F.xxhash64(a, b))
-    return F.array(*[_closest(pairs, mark) for mark in MARKS])
+    # As the only element of an array, the pairs are made once for all marks.
+    return F.get(F.transform(F.transform(F.array(pairs), _chosen), lambda hashes: F.array(*[_closest(hashes, mark) for mark in MARKS])), F.lit(0))
+
+
+def _chosen(hashes: F.Column) -> F.Column:
+    """An eighth of a longer text's pairs, the same ones in every text."""
+    return F.when(F.size(hashes) > 100, F.filter(hashes, lambda value: value.bitwiseAND(F.lit(7)) == 0)).otherwise(hashes)
 
 
 def _closest(hashes: F.Column, mark: int) -> F.Column:
