@@ -31,27 +31,63 @@ def mix(x: np.ndarray) -> np.ndarray:
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(BYTE_STEP))
 
 
+BLOCK_BITS = 16
+BLOCK = 1 << BLOCK_BITS
+
+
 @lru_cache(maxsize=8)
-def _powers(step: int, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The first powers of an odd number and of its inverse, modulo 2**64."""
-    out = []
-    for base in (step, pow(step, -1, 1 << 64)):
-        values = np.full(size, base, np.uint64)
-        values[0] = 1
-        out.append(np.cumprod(values))
-    return out[0], out[1]
+def _powers(step: int) -> np.ndarray:
+    """The first ``BLOCK`` powers of a number modulo 2**64."""
+    values = np.full(BLOCK, step, np.uint64)
+    values[0] = 1
+    return np.cumprod(values)
+
+
+def _power(step: int, at: np.ndarray) -> np.ndarray:
+    """``step`` to the power of each of ``at``, from two small tables, so that long texts need no longer ones."""
+    large = pow(step, BLOCK, 1 << 64)
+    return _powers(step)[at & (BLOCK - 1)] * _powers(large)[at >> BLOCK_BITS]
+
+
+def _sums(values: np.ndarray, step: int, table: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray]]:
+    """(first, sums) per block: sums[i] adds up ``values[:first + i]``, each times its power of ``step``. With a table,
+    values are looked up there first."""
+    total = np.uint64(0)
+    for first in range(0, max(1, len(values)), BLOCK):
+        part = values[first: first + BLOCK]
+        part = part if table is None else table[part]
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(part * _powers(step)[: len(part)], out=sums[1:])
+        sums = sums * _powers(pow(step, BLOCK, 1 << 64))[first >> BLOCK_BITS] + total
+        total = sums[-1]
+        yield first, sums
 
 
 class RunHashes:
     """Hashes of any run ``values[first:last]``, from prefix sums: equal runs hash alike wherever they stand."""
 
     def __init__(self, values: np.ndarray, step: int = WORD_STEP):
-        powers, self._back = _powers(step, 1 << int(len(values)).bit_length())
-        self._sums = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(values * powers[: len(values)], out=self._sums[1:])
+        self._back = pow(step, -1, 1 << 64)
+        self._prefix = np.zeros(len(values) + 1, np.uint64)
+        for first, sums in _sums(values, step):
+            self._prefix[first: first + len(sums)] = sums
 
     def __call__(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-        return mix((self._sums[last] - self._sums[first]) * self._back[first])
+        return mix((self._prefix[last] - self._prefix[first]) * _power(self._back, first))
+
+
+def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The same hashes for words of a text, keeping prefix sums only where words start and end."""
+    at_start, at_end = np.zeros((2, len(starts)), np.uint64)
+    for first, sums in _sums(data, BYTE_STEP, BYTE_VALUES):
+        for places, kept in ((starts, at_start), (ends, at_end)):
+            low, high = np.searchsorted(places, (first, first + len(sums)))
+            kept[low:high] = sums[places[low:high] - first]
+    back = pow(BYTE_STEP, -1, 1 << 64)
+    for first in range(0, len(starts), BLOCK):
+        part = slice(first, first + BLOCK)
+        at_end[part] = mix((at_end[part] - at_start[part]) * _power(back, starts[part]))
+    return at_end
 
 
 class Words:
@@ -64,11 +100,10 @@ class Words:
         kinds = np.concatenate([[0], classes[self.data], [0]]).astype(np.uint8)
         edge = kinds[1:] != kinds[:-1]
         edge[rows] = True  # a row's end also ends its last word
-        edges = np.flatnonzero(edge)
-        inside = kinds[edges[:-1] + 1] != 0
-        self.starts, self.ends = edges[:-1][inside], edges[1:][inside]
+        self.starts, self.ends = (np.flatnonzero(edge & (beside != 0)) for beside in (kinds[1:], kinds[:-1]))
+        del kinds, edge
         self.row_starts = np.searchsorted(self.starts, rows)
-        self.hashes = RunHashes(BYTE_VALUES[self.data], BYTE_STEP)(self.starts, self.ends)
+        self.hashes = _word_hashes(self.data, self.starts, self.ends)
 
     def rows(self) -> np.ndarray:
         """The row of each word."""
@@ -84,11 +119,11 @@ def _buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return text, rows - rows[0]
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with a few megabytes of text each (a longer text gets a batch of its own)."""
+def text_slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches with about ``size`` bytes of text each (a longer text gets a batch of its own)."""
     for batch in batches:
         sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
-        part = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
+        part = np.cumsum(sizes, dtype=np.int64) // size
         cuts = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(sizes)] if len(sizes) else []
         for first, last in zip(cuts, cuts[1:]):
             yield batch.slice(first, last - first)
