@@ -109,6 +109,13 @@ class Words:
         """The row of each word."""
         return np.repeat(np.arange(len(self.row_starts) - 1), np.diff(self.row_starts))
 
+    def texts(self, which: np.ndarray) -> pa.Array:
+        """The words at these numbers as strings."""
+        size = self.ends[which] - self.starts[which]
+        ends = np.concatenate([[0], np.cumsum(size)])
+        at = np.repeat(self.starts[which] - ends[:-1], size) + np.arange(ends[-1])
+        return pa.LargeStringArray.from_buffers(len(which), pa.py_buffer(ends), pa.py_buffer(self.data[at])).cast(pa.string())
+
 
 def _buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of a text column and the offset at which each row starts (null: empty)."""
