@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from cardwright.llm.words import text_slices
+from cardwright.llm.words import joined, text_slices
 
 #: Separators that Python's ``str.split`` knows, but the vocabulary's rules count as characters.
 CONTROL_SEPARATORS = re.compile("[\x1c-\x1f]")
@@ -159,19 +159,19 @@ def decode_ids(docs: DataFrame, vocabulary: BytePairs, ids: str = "ids", decoded
     that name. Null or no ids give an empty text; a null or unknown id in the list gives an empty string."""
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary.strings)
 
-    def joined(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         strings = None
         for batch in batches:
-            strings = pa.array(shared.value) if strings is None else strings
+            strings = pa.array([text + " " for text in [*shared.value, ""]]) if strings is None else strings
             column = batch.column(ids)
             flat = column.flatten()
-            known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(strings)))
-            found = strings.take(pc.if_else(known, flat, None)).cast(pa.large_string()).fill_null("")
-            ends = np.concatenate([[0], np.cumsum(pc.list_value_length(column).fill_null(0).to_numpy())])
-            texts = pc.binary_join(pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), found), " ")
-            yield _with_column(batch, decoded, texts.cast(pa.string()))
+            last = len(strings) - 1  # stands for null and unknown ids
+            known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, last)).fill_null(False)
+            starts = np.concatenate([[0], np.cumsum(pc.list_value_length(column).fill_null(0).to_numpy(), dtype=np.int64)])
+            texts = joined(strings.take(pc.if_else(known, flat, last)), starts)
+            yield _with_column(batch, decoded, pc.utf8_slice_codeunits(texts, 0, -1))
 
-    return docs.mapInArrow(joined, _schema(docs, decoded, T.StringType()))
+    return docs.mapInArrow(decode, _schema(docs, decoded, T.StringType()))
 
 
 def _schema(docs: DataFrame, name: str, kind: T.DataType) -> T.StructType:

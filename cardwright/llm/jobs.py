@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardwright.llm import (boilerplate, contamination, mixing, personal_data, quality, simhash, sketches,
-                            substrings, webpages)
+from cardwright.llm import (alignment, boilerplate, byte_pairs, contamination, divergence, mixing, personal_data, quality,
+                            simhash, sketches, substrings, webpages)
+from cardwright.llm.saved import new_folder, saved
 from cardwright.sources.tables import table_path
 
 #: A document is accepted from this quality score on.
@@ -86,3 +89,32 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
               for number, kind in enumerate(personal_data.KINDS)]
     return found.select("doc_id", *counts, F.sha2(personal_data.span_list(F.col("base")), 256).alias("base_sha256"),
                         personal_data.span_list(F.col("spans")).alias("spans"))
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the word shares of each language's sources lie apart, and the words that set each source apart."""
+    return divergence.audit_sources(_table(spark, tables_dir, "documents"))
+
+
+def token_alignment(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's tokens by a byte-level (a) and a piece tokenizer (b), side by side. The folder of tokenizer files
+    defaults to the environment variable TOKENIZER_DIR."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    pair = alignment.read_tokenizers(f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model")
+    docs = _table(spark, tables_dir, "documents")
+    digest = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    aligned = alignment.align_tokens(docs, pair).select("*", digest).drop("groups")
+    return alignment.count_links(saved(aligned, new_folder(docs, "aligned"))).select(
+        "doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), "n_groups", "n_links", "n_best", "count_sum",
+        "groups_sha256")
+
+
+def byte_pair_codes(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document as tokens of a lower-case vocabulary, and as the text that they decode to, both as digests. The folder
+    of tokenizer files defaults to the environment variable TOKENIZER_DIR."""
+    vocabulary = byte_pairs.read_vocabulary(f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    ids = byte_pairs.encode_texts(_table(spark, tables_dir, "documents").select("doc_id", "text"), vocabulary).drop("text")
+    return byte_pairs.decode_ids(ids, vocabulary).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
