@@ -7,9 +7,9 @@ start; both directions together give all overlaps. Bytes at which tokens of both
 
 from __future__ import annotations
 
+import json
 import re
-from collections.abc import Iterator, Sequence
-from itertools import chain
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -19,22 +19,23 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from cardwright.llm.byte_pairs import byte_characters
 from cardwright.llm.saved import new_folder, saved
 from cardwright.llm.words import joined, text_slices
 
-#: Neither vocabulary has a token across a space that follows another character, so texts are encoded in parts cut there.
-CUTS = re.compile(r"(?= )(?<=\S)")
-ODD_SPACING = re.compile(r"\s\s|\s$")
-#: Parts that one Python worker remembers the tokens of, and the length up to which it does.
-REMEMBERED, REMEMBERED_LENGTH = 1 << 17, 60
+#: How the byte-level vocabulary cuts a text into words before merging bytes.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: The faster encoder can't match the pattern on such a run of white space.
+LONG_GAP = re.compile(r"\s{5000}")
 #: Text of one batch in bytes.
-BATCH_BYTES = 1 << 22
+BATCH_BYTES = 1 << 21
 ALIGNED = ("doc_id long, n_first long, n_second long, n_groups long, n_links long, groups string, batch string, "
            "pairs array<int>, times array<int>, batch_pairs array<long>, batch_docs array<int>")
 SEPARATORS = (",", "|", ";", "")
+NO_TOKENS = np.zeros(0, np.int32)
 
 
 class TokenPair:
@@ -50,47 +51,32 @@ class TokenPair:
     def prepare(self) -> None:
         if self._ready:
             return
-        self._encode_first = Tokenizer.from_str(self.first)
-        self._encode_first.encode_special_tokens = True  # their strings in a text are ordinary text
-        self._encode_second = SentencePieceProcessor(model_proto=self.second)
-        size = self._encode_first.get_vocab_size()
+        self._slow = Tokenizer.from_str(self.first)
+        self._slow.encode_special_tokens = True  # their strings in a text are ordinary text
         to_byte = {character: byte for byte, character in enumerate(byte_characters())}
-        strings = [self._encode_first.id_to_token(n) or "" for n in range(size)]
-        first = [bytes(to_byte[c] for c in s) if all(c in to_byte for c in s) else s.encode() for s in strings]
-        model = self._encode_second
-        second = [bytes([int(model.id_to_piece(n)[3:5], 16)]) if model.is_byte(n)
-                  else model.id_to_piece(n).replace("▁", " ").encode() for n in range(model.get_piece_size())]
-        self.bytes = first, second
-        if any(CUTS.search(token.decode(errors="ignore"), 1) for side in self.bytes for token in side):
-            raise ValueError("a vocabulary has tokens across words")
-        self.lengths = [np.array([len(token) for token in side], np.int64) for side in self.bytes]
+        ids = json.loads(self.first)["model"]["vocab"]
+        ranks = {bytes(to_byte[c] for c in token): number for token, number in ids.items()}  # ids stand in merge order
+        self._fast = Encoding("first", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+        self._pieces = model = SentencePieceProcessor(model_proto=self.second)
+        first = {number: token for token, number in ranks.items()}
+        self.bytes = [pa.array([first.get(n, b"") for n in range(max(first) + 1)], pa.large_binary()),
+                      pa.array([bytes([int(model.id_to_piece(n)[3:5], 16)]) if model.is_byte(n)
+                                else model.id_to_piece(n).replace("▁", " ").encode() for n in range(model.get_piece_size())], pa.large_binary())]
+        self.lengths = [pc.binary_length(side).to_numpy() for side in self.bytes]
         self.names = [pa.array([f"{n}{end}" for end in SEPARATORS for n in range(len(side))]) for side in self.bytes]
-        self._known: dict[str, tuple[Sequence[int], Sequence[int]] | None] = {}
         self._ready = True
 
-    def parts(self, text: str) -> list[str]:
-        """A space and the text, cut before each space that follows another character."""
-        if not text:
-            return []
-        if ODD_SPACING.search(text) or text[0].isspace():
-            return CUTS.split(" " + text)
-        return [" " + part for part in text.split(" ")]
-
-    def encode(self, parts: set[str]) -> dict[str, tuple[Sequence[int], Sequence[int]] | None]:
-        """The tokens of both sides for each part; None if a side's tokens don't give back its bytes."""
-        missing = [part for part in parts if part not in self._known]
-        if len(self._known) + len(missing) > REMEMBERED:
-            self._known, missing = {}, list(parts)
-        first = self._encode_first.encode_batch_fast(missing, add_special_tokens=False)
-        second = self._encode_second.encode([part[1:] for part in missing], num_threads=1)  # it adds a space itself
-        out = {}
-        for part, a, b in zip(missing, first, second):
-            b = b or [self._encode_second.piece_to_id("▁")]  # a space alone
-            same = all(b"".join(map(side.__getitem__, ids)) == part.encode() for side, ids in zip(self.bytes, (a.ids, b)))
-            out[part] = (a.ids, b) if same else None
-        found = {part: self._known[part] if part in self._known else out[part] for part in parts}
-        self._known.update((part, ids) for part, ids in out.items() if len(part) <= REMEMBERED_LENGTH)
-        return found
+    def encode(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of a space and the text on both sides; none if a side's tokens don't give back the text's bytes."""
+        if text:
+            spaced = " " + text
+            first = self._slow.encode(spaced, add_special_tokens=False).ids if LONG_GAP.search(text) else self._fast.encode_ordinary(spaced)
+            second = self._pieces.encode(text)  # it adds a space itself
+            sides = np.array(first, np.int32), np.array(second, np.int32)
+            if all(joined(side.take(pa.array(ids)), np.array([0, len(ids)]), pa.binary())[0].as_py() == spaced.encode()
+                   for side, ids in zip(self.bytes, sides)):
+                return sides
+        return NO_TOKENS, NO_TOKENS
 
 
 def read_tokenizers(byte_level_path: str, pieces_path: str) -> TokenPair:
@@ -142,14 +128,11 @@ def count_links(aligned: DataFrame) -> DataFrame:
 
 
 def _align(batch: pa.RecordBatch, tokenizers: TokenPair, name: str) -> pa.RecordBatch:
-    rows = [tokenizers.parts(text.as_py() or "") for text in batch.column("text")]
-    found = tokenizers.encode(set(chain.from_iterable(rows)))
-    rows = [[found[part] for part in row] for row in rows]
-    rows = [row if None not in row else [] for row in rows]
+    rows = [tokenizers.encode(text.as_py() or "") for text in batch.column("text")]
     frames = []
     for side in (0, 1):
-        ids = [np.fromiter(chain.from_iterable(part[side] for part in row), np.int64) for row in rows]
-        frame = pd.DataFrame({"doc": np.repeat(np.arange(len(ids)), [len(x) for x in ids]), "id": np.concatenate([*ids, np.zeros(0, np.int64)])})
+        ids = [row[side] for row in rows]
+        frame = pd.DataFrame({"doc": np.repeat(np.arange(len(ids)), [len(x) for x in ids]), "id": np.concatenate([NO_TOKENS, *ids]).astype(np.int64)})
         size = tokenizers.lengths[side][frame["id"].to_numpy()]
         frame["end"] = np.cumsum(size)
         frame["start"] = frame["end"] - size

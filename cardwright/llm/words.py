@@ -117,12 +117,13 @@ class Words:
         return pa.LargeStringArray.from_buffers(len(which), pa.py_buffer(ends), pa.py_buffer(self.data[at])).cast(pa.string())
 
 
-def joined(strings: pa.Array, starts: np.ndarray) -> pa.Array:
-    """One string per row: row i joins ``strings[starts[i]:starts[i + 1]]``, whose bytes stand side by side already."""
-    strings = pa.concat_arrays([strings.cast(pa.large_string()).fill_null("")])
+def joined(strings: pa.Array, starts: np.ndarray, kind: pa.DataType = pa.string()) -> pa.Array:
+    """One string per row: row i joins ``strings[starts[i]:starts[i + 1]]`` (no nulls), whose bytes stand side by side already."""
+    large = pa.large_binary() if kind == pa.binary() else pa.large_string()
+    strings = strings.cast(large)
     _, offsets, data = strings.buffers()
     at = np.frombuffer(offsets, np.int64)[strings.offset + starts] if len(strings) else np.zeros(len(starts), np.int64)
-    return pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(at), data or pa.py_buffer(b"")).cast(pa.string())
+    return pa.Array.from_buffers(large, len(starts) - 1, [None, pa.py_buffer(at), data or pa.py_buffer(b"")]).cast(kind)
 
 
 def _buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:

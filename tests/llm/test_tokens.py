@@ -13,7 +13,7 @@ from cardwright.llm.saved import saved
 
 #: Texts made up for the tests: special tokens' own strings, letters that change their number, joined and split characters.
 TEXTS = ("Hello  world's <|endoftext|> 12 Ünï", "ΑΣ ΑΣ̇ İ ẞ é", "a\x1cb \x85 c​", "한 \U0001F600!!", "<s> </s> <0x41> <unk>",
-         "tabs\tand\n\n  lines \n ", " lead", "literal ▁ mark", "x" * 3000, "\x00", "don't we'LL 漢字かな", "nul\x00 é")
+         "tabs\tand\n\n  lines \n ", " lead", "literal ▁ mark", "x" * 3000, "\x00", "don't we'LL 漢字かな", "nul\x00 é", "gap" + " \n" * 200_000 + "end")
 
 
 @pytest.fixture(scope="module")
