@@ -16,14 +16,19 @@ def parse_page(body: Column, card_schema: T.StructType | None = None, spec: Cata
 
 
 def card_array(body: Column, card_schema: T.StructType | None = None, spec: CatalogSpec = DEFAULT_SPEC) -> Column:
-    """The page's card array, or null when the body does not hold one.
+    """The page's card array, or null when the body is not valid JSON or does not hold one.
 
     An element that is not an object is a null card; the page's other cards stay. Only pages with such elements
-    are parsed element by element."""
-    strict = {"allowSingleQuotes": "false"}
-    element = spec.page_schema(card_schema)[spec.array_field].dataType.elementType
-    texts = F.from_json(body, f"`{spec.array_field}` array<string>", strict)[spec.array_field]
+    are parsed element by element. Give the array a column of its own and derive other columns in a later ``select``:
+    Spark then parses each body once, however often the array is used."""
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    schema = spec.page_schema(card_schema)
+    element = schema[spec.array_field].dataType.elementType
+    # As the only element of an array, a body with text behind its end is malformed, or has company.
+    alone = F.concat(F.lit("["), body, F.lit("]"))
+    only = lambda pages: F.get(F.transform(F.array(pages), lambda p: F.when(F.size(p) == 1, F.get(p, 0)[spec.array_field])), 0)
+    texts = only(F.from_json(alone, T.ArrayType(T.StructType([T.StructField(spec.array_field, T.ArrayType(T.StringType()))])), strict))
     one_by_one = F.transform(texts, lambda text: F.when(text.startswith("{"), F.from_json(text, element, strict)))
     whole = F.trim(F.translate(body, "\n\r\t", "   "))
     return F.when(whole.startswith("{") & whole.endswith("}"),
-                  F.coalesce(F.from_json(body, spec.page_schema(card_schema), strict)[spec.array_field], one_by_one))
+                  F.coalesce(only(F.from_json(alone, T.ArrayType(schema), strict)), one_by_one))

@@ -13,14 +13,11 @@ from pyspark.sql import functions as F
 # Case-insensitive with Unicode case folding; UNIX_LINES, so '.' stops only at '\n'.
 REGEX_FLAGS = "(?iud)"
 LITERAL_FLAGS = "(?iu)"
-# Each pattern matches from the end of the last match over escapes and quoted parts to the next character that
-# changes: a '{' that opens no {n}, {n,} or {n,m} quantifier and no \p{..}, \P{..} or \x{..}, and a '$' outside a
-# character class, which Java would also let match before a final line break.
+# The pattern matches from the end of the last match over escapes and quoted parts to the next '{' that opens no {n},
+# {n,} or {n,m} quantifier and no \p{..}, \P{..} or \x{..}.
 QUOTED = r"\\Q.*?(?:\\E|\z)"
 LITERAL_BRACE = rf"(?s)\G((?:{QUOTED}|\\[pPx]\{{[^}}]*\}}|\\.|\{{\d+(?:,\d*)?\}}|[^\\{{]++)*+)\{{"
 ESCAPED_BRACE = r"$1\\{"
-END_ANCHOR = rf"(?s)\G((?:{QUOTED}|\\.|\[(?:\\.|[^\]\\])*+\]|[^\\$\[]++)*+)\$"
-VALUE_END = r"$1\\z"
 # A term that starts with a quantifier has nothing to repeat.
 LEADING_QUANTIFIER = r"^([*+?]|\{[0-9]+(,[0-9]*)?\})"
 # An odd number of backslashes at the very end escapes nothing.
@@ -36,8 +33,7 @@ def mode_used(mode: Column) -> Column:
 
 
 def _java_pattern(term: Column) -> Column:
-    braced = F.regexp_replace(term, LITERAL_BRACE, ESCAPED_BRACE)
-    return F.concat(F.lit(REGEX_FLAGS), F.regexp_replace(braced, END_ANCHOR, VALUE_END))
+    return F.concat(F.lit(REGEX_FLAGS), F.regexp_replace(term, LITERAL_BRACE, ESCAPED_BRACE))
 
 
 def term_problem(term: Column, mode: Column) -> Column:

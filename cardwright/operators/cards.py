@@ -20,9 +20,9 @@ def page_report(lines: DataFrame, spec: CatalogSpec = DEFAULT_SPEC, keys: tuple[
     """One row per line: ``parsed`` when the body is a JSON object whose card member is an array, and
     ``n_cards`` (null elements included) when parsed."""
     keys = keys if keys is not None else spec.page_keys
-    cards = card_array(F.col("body"), spec.curate_schema, spec)
-    return lines.select(*keys, cards.isNotNull().alias("parsed"), F.size(cards).alias("n_cards")).select(
-        *keys, "parsed", F.when(F.col("parsed"), F.col("n_cards")).cast("int").alias("n_cards"))
+    cards = lines.select(*keys, card_array(F.col("body"), spec.curate_schema, spec).alias(CARD))
+    parsed = F.col(CARD).isNotNull()
+    return cards.select(*keys, parsed.alias("parsed"), F.when(parsed, F.size(CARD)).cast("int").alias("n_cards"))
 
 
 def unnest(lines: DataFrame, card_schema: T.StructType | None = None, spec: CatalogSpec = DEFAULT_SPEC,

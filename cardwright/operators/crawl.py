@@ -40,9 +40,9 @@ def next_links(responses: DataFrame) -> DataFrame:
 
 def response_facts(responses: DataFrame, spec: CatalogSpec = DEFAULT_SPEC) -> DataFrame:
     """Each response with its status class, parsed card count and header facts."""
-    cards = card_array(F.col("body"), spec.curate_schema, spec)
+    cards = F.col("_cards")
     ok_status = F.col("status").between(200, 299)
-    return responses.select(
+    return responses.select("*", card_array(F.col("body"), spec.curate_schema, spec).alias("_cards")).select(
         *responses.columns,
         F.coalesce(ok_status, F.lit(False)).alias("ok_status"),
         F.size(cards).alias("_size"),

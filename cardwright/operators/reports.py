@@ -18,10 +18,11 @@ DAY = ("feed_id", "year", "month", "day")
 def zone_quality(lines: DataFrame, spec: CatalogSpec = DEFAULT_SPEC) -> DataFrame:
     """Per feed and stored day: lines, parsed and bad lines, empty pages, cards, null cards, repeated
     lines (lines minus distinct (page, body) pairs) and distinct pages."""
-    cards = card_array(F.col("body"), spec.curate_schema, spec)
-    per_line = lines.select(
-        *DAY, "page",
-        F.sha2(F.col("body"), 256).alias("_body_hash"),
+    cards = F.col("_cards")
+    parsed = lines.select(*DAY, "page", F.sha2(F.col("body"), 256).alias("_body_hash"),
+                          card_array(F.col("body"), spec.curate_schema, spec).alias("_cards"))
+    per_line = parsed.select(
+        *DAY, "page", "_body_hash",
         cards.isNotNull().alias("_parsed"),
         F.size(cards).alias("_n"),
         F.size(F.filter(cards, lambda c: c.isNull())).alias("_nulls"),

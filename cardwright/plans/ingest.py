@@ -131,5 +131,5 @@ def curate_fetched(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest and curate every complete recorded crawl in one job; writes the raw and curated days."""
     layout = new_layout(spark, "curate-fetched")
     ingest_crawls(Crawls(responses(spark, tables_dir)), layout)
-    zones.write_snapshot(curate(_written(spark, layout)), layout.curated)
+    zones.write_snapshot(curate(_written(spark, layout)), layout.curated, made_from=_written(spark, layout))
     return zones.read_zone(spark, layout.curated, CURATED_SCHEMA)

@@ -147,7 +147,8 @@ def refresh_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     seed_collection(spark, tables_dir, layout.served)
     crawls = Crawls(recorded)
     ingest_crawls(crawls, layout)
-    zones.write_snapshot(curate(zones.read_zone(spark, layout.raw, RAW_LINE_SCHEMA)), layout.curated)
+    lines = zones.read_zone(spark, layout.raw, RAW_LINE_SCHEMA)
+    zones.write_snapshot(curate(lines), layout.curated, made_from=lines)
     dates = [r[0] for r in recorded.select("run_date").distinct().orderBy("run_date").collect()]
     for day in dates:
         export_day(spark, layout.curated, layout.served, day)

@@ -23,13 +23,23 @@ PAGES_PER_FILE = 256
 
 
 def write_snapshot(df: DataFrame, zone: str, partitions: tuple[str, ...] = ZONE_PARTITIONS,
-                   pages_per_file: int = PAGES_PER_FILE) -> None:
+                   pages_per_file: int = PAGES_PER_FILE, made_from: DataFrame | None = None) -> None:
     """Write lines into the zone, replacing only the (day, feed) partitions they contain.
 
+    ``made_from`` names the lines that ``df`` was derived from: a stored day and feed that they hold, but ``df`` has no
+    row for, becomes empty instead of keeping its old rows.
+
     Spark stages the files and moves them into place at job commit, so a rerun of the same data gives the
     same zone and a failed job leaves the previous partitions readable. Rows are clustered by partition and
     page block, so files are few and a feed with a huge catalog is still split over many tasks.
     """
+    emptied = []
+    if made_from is not None and storage.exists(df.sparkSession, zone):
+        stored = df.sparkSession.read.option("basePath", zone).schema(df.schema).parquet(zone)
+        keys = [part.select(*partitions).distinct() for part in (stored, made_from, df)]
+        emptied = keys[0].join(keys[1], list(partitions), "left_semi").join(keys[2], list(partitions), "left_anti").collect()
+    for day in emptied:  # a few days of a few feeds
+        write_day(df.limit(0), zone, day.feed_id, f"{day.year}-{day.month}-{day.day}")
     (df.repartition(*partitions, F.floor(F.col("page") / pages_per_file))
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
