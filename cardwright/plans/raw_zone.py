@@ -12,6 +12,7 @@ from cardwright.functions.documents import document_id, to_document
 from cardwright.functions.dates import snapshot_date
 from cardwright.operators import cards as C
 from cardwright.operators import reports as R
+from cardwright.operators.changes import card_runs
 from cardwright.operators.search import check_term, where_any
 from cardwright.operators.union import concat_pages
 from cardwright.plans.common import LAST_STORED_DAY, day_lines, new_layout, raw_lines
@@ -105,6 +106,12 @@ def read_snapshot(spark: SparkSession, tables_dir: str, date: str | dt.date = LA
     return day_lines(spark, tables_dir, date)
 
 
+def card_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All stored days of every feed as one history of cards, from which each day can be rebuilt."""
+    lines = raw_lines(spark, tables_dir)
+    return card_runs(lines, C.curate(lines))
+
+
 def snapshot_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Days on which a feed has no stored line, between the zone's first and last stored day."""
     return R.missing_days(raw_lines(spark, tables_dir), read_table(spark, tables_dir, "feeds"))

@@ -16,10 +16,11 @@ from cardwright.functions.dates import literal_parts
 from cardwright.functions.documents import document_id
 from cardwright.operators import reports as R
 from cardwright.operators.cards import curate
+from cardwright.operators.changes import collection_changes
 from cardwright.plans.common import LAST_RUN_DATE, LAST_STORED_DAY, Layout, as_date, day_lines, new_layout
 from cardwright.plans.ingest import Crawls, ingest_crawls, responses
 from cardwright.plans.raw_zone import curate_day_zone
-from cardwright.sources import collection, storage, zones
+from cardwright.sources import collection, links, storage, zones
 from cardwright.sources.tables import read_table
 from cardwright.spec import CURATED_FIELDS, CURATED_SCHEMA, RAW_LINE_SCHEMA
 
@@ -155,6 +156,50 @@ def refresh_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return collection.read_published(spark, layout.served)
 
 
+def refresh_from_urls(spark: SparkSession, urls: list[str], layout: Layout, run_date: str | dt.date,
+                      transport: str = "http") -> tuple[int | None, list[tuple[int, str]]]:
+    """Crawl the catalogs from their first-page URLs and refresh the collection from those that were read whole.
+
+    Returns the published version (None if the collection stays as it was), and (number of the URL, reason) for each
+    failed crawl."""
+    day = as_date(run_date)
+    pages = links.crawl_urls(spark, urls, day, storage.new_workspace(spark, "fetched"), transport)
+    version = run_refresh(spark, pages, layout, day)
+    failed = Crawls(pages).failed().select("feed_id", "reason").orderBy("feed_id").collect()  # a row per URL at most
+    return version, [(row.feed_id, row.reason) for row in failed]
+
+
+def refresh_from_url(spark: SparkSession, tables_dir: str, run_date: str | dt.date = LAST_RUN_DATE) -> DataFrame:
+    """The served collection after a refresh that follows every feed's links from its base URL. The recorded responses of
+    the run date answer the requests."""
+    layout, day = new_layout(spark, "refresh-from-url"), as_date(run_date)
+    seed_collection(spark, tables_dir, layout.served)
+    starts = read_table(spark, tables_dir, "feeds").select("feed_id", F.col("base_url").alias("url"))
+    pages = links.follow_recorded(responses(spark, tables_dir, day), starts, day, f"{layout.state}/links")
+    run_refresh(spark, pages, layout, day)
+    return collection.read_published(spark, layout.served)
+
+
+def apply_changes(spark: SparkSession, docs: DataFrame, target: str, report: str) -> DataFrame:
+    """Bring the served collection to the cards of ``docs`` and return what changed, which is also written to the new folder
+    ``report``. Equal cards keep their ids. Without ``docs`` nothing changes. Readers see the old or the new collection."""
+    old = collection.read_published(spark, target)
+    changes = old.select("_id", F.lit("kept").alias("change"), *CURATED_FIELDS) if docs.isEmpty() else collection_changes(old, docs)
+    changes.write.parquet(report)
+    changes = spark.read.parquet(report)
+    if not changes.where("change <> 'kept'").isEmpty():
+        collection.publish(changes.where("change <> 'deleted'").drop("change"), target)
+    return changes
+
+
+def publish_changes(spark: SparkSession, tables_dir: str, date: str | dt.date = LAST_STORED_DAY) -> DataFrame:
+    """What it takes to bring the served collection to one day's cards, after it has been done."""
+    layout = new_layout(spark, "publish-changes")
+    seed_collection(spark, tables_dir, layout.served)
+    docs = documents(curate(day_lines(spark, tables_dir, date)), date)
+    return apply_changes(spark, docs, layout.served, f"{layout.reports}/changes")
+
+
 def duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of served documents that are the same card under different ids."""
     return R.duplicate_documents(read_table(spark, tables_dir, "published_cards"))

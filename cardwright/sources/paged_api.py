@@ -33,7 +33,11 @@ _LINK = re.compile(r'<([^>]*)>[^<]*?;\s*rel\s*=\s*"?([^",;\s]*)')
 
 
 class PageFetchError(RuntimeError):
-    """A page that could not be fetched with a 2xx status after all retries."""
+    """A page that could not be fetched with a 2xx status after all retries, or links that lead back to a page."""
+
+    def __init__(self, message: str, status: int = 0):
+        super().__init__(message)
+        self.status = status
 
 
 def header(headers: dict, name: str) -> str | None:
@@ -88,7 +92,7 @@ class Fetcher:
                 break
             if attempt < self.retries and not self.transport.startswith("files:"):
                 time.sleep(self.backoff * 2 ** attempt)
-        raise PageFetchError(f"{url} returned {status} after {attempt + 1} attempts")
+        raise PageFetchError(f"{url} returned {status} after {attempt + 1} attempts", status)
 
     _attempt: int = 0
 
@@ -127,8 +131,11 @@ class PagedApiReader(DataSourceReader):
                 for p in range(1, n_pages + 1, per)]
 
     def read(self, partition: PageRange):
-        url, page = self._page_url(partition.first), partition.first
+        url, page, seen = self._page_url(partition.first), partition.first, set()
         while url:
+            if url in seen:
+                raise PageFetchError(f"the pages' links lead back to {url}")
+            seen.add(url)
             status, headers, body = self.fetcher.fetch(url)
             yield (page, url, status, headers, body)
             page += 1

@@ -42,6 +42,9 @@ CHECKED = [
     (serving.refresh_restart, "refreshed_collection"),
     (serving.refresh_backfill, "backfilled_collection"),
     (serving.duplicate_documents, "duplicate_documents"),
+    (serving.refresh_from_url, "refreshed_collection"),
+    (serving.publish_changes, "publish_changes"),
+    (raw_zone.card_history, "card_history"),
     (search_jobs.search_cards, "first_matches_drake"),
     (search_jobs.search_literal, "first_literal_matches"),
     (search_jobs.search_empty, "first_documents"),
