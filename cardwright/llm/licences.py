@@ -6,6 +6,8 @@ vectors. A file without a notice takes the licence of the closest directory, goi
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,9 +34,12 @@ NOTICES = (
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0, the Creative Commons Attribution-ShareAlike 4.0 International License."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0, the Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("proprietary", "All rights reserved."),
     ("Unlicense", "This is free and unencumbered software released into the public domain."),
 )
-#: A passage without any of these can't be a notice.
+#: A passage has one of these, or the first words of a template without them, or it can't be a notice.
 SIGNALS = r"(?i)licen[cs]e|redistribut|public domain|permission is|free software"
 LICENCE_FILES = r"(?i)(?:^|/)(?:licen[cs]es?|copying|unlicense)(?:[-._][^/]*)?$"
 
@@ -52,9 +57,10 @@ def scan_licences(files: DataFrame, templates: DataFrame | None = None, least_co
     null path inherits nothing. Word weights come from all distinct passages, so copies of a notice count once.
     """
     templates = notices(files.sparkSession) if templates is None else templates
+    signals = _signals(templates)
     pieces = F.concat(F.split("text", "\n"), F.split("text", r"\n\s*\n"))
-    passages = saved(files.where(F.col("text").rlike(SIGNALS))
-                     .select("path", F.explode(F.array_distinct(F.filter(pieces, lambda p: p.rlike(SIGNALS)))).alias("passage"))
+    passages = saved(files.where(F.col("text").rlike(signals))
+                     .select("path", F.explode(F.array_distinct(F.filter(pieces, lambda p: p.rlike(signals)))).alias("passage"))
                      .select("path", "passage", F.sha2("passage", 256).alias("key")), new_folder(files, "notices"))
     best = _best_notices(passages.groupBy("key").agg(F.min("passage").alias("passage")), templates) \
         .where(F.col("cosine") >= least_cosine)
@@ -77,6 +83,12 @@ def scan_licences(files: DataFrame, templates: DataFrame | None = None, least_co
                 F.when(F.col("licence").isNotNull(), "own").when(F.col("inherited").isNotNull(), "inherited").alias("origin"))
 
 
+def _signals(templates: DataFrame) -> str:
+    rest = templates.where(~F.col("notice").rlike(SIGNALS)).select("notice").distinct().orderBy("notice").collect()  # a few hundred at most
+    openings = [re.findall(r"\w+", row.notice)[:3] for row in rest]
+    return "|".join([SIGNALS, *(r"\b" + r"\W+".join(words) + r"\b" for words in openings if words)])
+
+
 def _best_notices(passages: DataFrame, templates: DataFrame) -> DataFrame:
     """(key, licence, cosine) of the notice most like each distinct passage (key, passage)."""
     terms = _terms(passages, "key", "passage")

@@ -23,10 +23,12 @@ ASIDE = frozenset("head nav footer aside form button select menu dialog noscript
 #: Names in an element's class, id or role that mark menus, notices, adverts, forms and reader comments. Wrappers of the
 #: main text can have such names too, see PageTree.
 ASIDE_NAMES = re.compile(
-    r"\b(?:class|id|role)\s*=\s*[\"']?(?:[^\"'>]*\s)?(?!(?:has|with|no)[-_])(?:\w+[-_])*?"
-    r"(?P<word>ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|login|masthead|menu|modal|nav\w*|newsletter|"
+    r"(?:ads?|advert\w*|banner|breadcrumbs?|comments?|cookies?|disqus|footer|login|masthead|menu|modal|nav\w*|newsletter|"
     r"notices?|popup|promo\w*|related|replies|search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|"
     r"widget)(?![a-z])", re.I)
+NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*[\"']?([^\"'>]*)", re.I)
+#: A page says with such names what it has or lacks elsewhere.
+ABOUT_PAGE = re.compile(r"(?:has|with|no)[-_]", re.I)
 COMMENTS = re.compile("comment|disqus|replies", re.I)
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements that can hold an article, and those that separate blocks of text.
@@ -84,6 +86,17 @@ def main_text(page: str) -> str:
     return "\n\n".join(text for (_, text), keep in zip(tree.blocks, kept) if keep)
 
 
+def aside_name(attributes: str) -> str | None:
+    """The word of ASIDE_NAMES that a part of an element's names (cut at - and _) starts with."""
+    for names in NAMED.findall(attributes):
+        for name in reversed(names.split()):
+            if not ABOUT_PAGE.match(name):
+                for part in re.split("[-_]", name):
+                    if word := ASIDE_NAMES.match(part):
+                        return word[0].lower()
+    return None
+
+
 class PageTree:
     """Elements of a page in the order in which they open, and its blocks of text as (element, text).
 
@@ -188,8 +201,8 @@ class PageTree:
         parent = self._open[-1]
         aside = self.aside[parent] or tag in ASIDE or tag == "header" and not self._inside_article()
         if attributes and not aside and tag not in ("html", "body", "main", "article"):
-            if name := ASIDE_NAMES.search(attributes):
-                self._named[len(self.tags)] = name["word"].lower()
+            if name := aside_name(attributes):
+                self._named[len(self.tags)] = name
         self._open.append(len(self.tags))
         self.tags.append(tag)
         self.parents.append(parent)

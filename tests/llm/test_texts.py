@@ -1,4 +1,5 @@
 import random
+import time
 
 import pytest
 
@@ -178,3 +179,44 @@ def test_licences_are_inherited(spark):
                    "a/b/d/y.py": ("CC-BY-NC-4.0", "inherited"), "a/b/d/z.py": ("Apache-2.0", "own"), "top.py": (None, None),
                    None: (None, None)}
     assert licences.scan_licences(files.limit(0)).count() == 0
+
+
+def test_files_with_other_notices_inherit_nothing(spark):
+    # Made-up files beside an MIT licence.
+    files = spark.createDataFrame([
+        ("p/LICENSE", "Released under the MIT License."), ("p/closed.py", "x = 1\n\nAll rights reserved.\n"), ("p/plain.py", "x = 1"),
+        ("p/isc.c", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted."),
+        ("p/own.c", "Beerware: buy me a drink one day.")], "path string, text string")
+    got = {r.path: (r.licence, r.origin) for r in licences.scan_licences(files).collect()}
+    assert got["p/closed.py"] == ("proprietary", "own") and got["p/isc.c"] == ("ISC", "own") and got["p/plain.py"] == ("MIT", "inherited")
+    own = spark.createDataFrame([("Beerware", "Beerware: buy me a drink one day.")], "licence string, notice string")
+    assert {r.path: r.licence for r in licences.scan_licences(files, own).collect()}["p/own.c"] == "Beerware"
+
+
+def test_long_names_and_many_spans_take_little_time():
+    began = time.monotonic()
+    page = f'<body><div class="{"part_" * 1000}x"><p>Text, with marks.</p></div><p class="{"part_" * 1000}sidebar">No.</p></body>'
+    assert main_text(page) == "Text, with marks."
+    log = "".join(f"10.0.{n // 250}.{n % 250} asked 300.1.2.{n} once\n" for n in range(20_000))  # a made-up log
+    found = personal_data.candidates(log)
+    assert sum(span["base"] for span in found) == 20_000 and len(found) > 30_000
+    assert time.monotonic() - began < 60
+
+
+def test_rewritten_personal_data_is_added(spark):
+    # Made-up addresses, spelled out in every tenth text, and numbers that only look like addresses.
+    pick = random.Random(5)
+    name = lambda: "".join(pick.choice("abcdefghij") for _ in range(6))
+    rows, hidden = [], {}
+    for i in range(600):
+        address = f"{name()}@{name()}.com"
+        if i % 10 == 0:
+            address = address.replace("@", " (at) ").replace(".", " (dot) ")
+            hidden[i] = address
+        rows.append((i, f"{name()} {name()} write to {address} today, or see part {i}.{i % 7}.{pick.randrange(300, 999)}.4 of the list"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: r.spans for r in personal_data.find_personal_data(docs).collect()}
+    found = {i: [rows[i][1][s.start:s.end] for s in got[i] if s.kind == 0] for i in got}
+    right = sum(found[i] == [hidden[i]] for i in hidden)
+    assert right >= 0.9 * len(hidden)
+    assert sum(any(s.kind == 1 for s in spans) for spans in got.values()) < 30
