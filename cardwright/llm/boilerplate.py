@@ -14,7 +14,8 @@ LEAST_DIFFERENT = 1 / 3
 
 
 def drop_site_lines(docs: DataFrame, site: str = "source", ratio: float = 0.02, least_pages: int = 5) -> DataFrame:
-    """``docs`` (text, ``site`` and any other columns) without site-wide lines, plus line_count and line_drops.
+    """``docs`` (text, ``site`` and any other columns) without site-wide lines, plus line_count and line_drops, which
+    replace columns of these names.
 
     A line goes if more than ``ratio`` of its site's pages, and at least ``least_pages`` of them, have it. Lines are
     compared without surrounding spaces; repeats within a page count once, and blank lines always stay. Pages without
@@ -45,15 +46,20 @@ def drop_site_lines(docs: DataFrame, site: str = "source", ratio: float = 0.02,
     # Written first, so that Spark knows its size and broadcasts it only if it is small.
     dropped = saved(dropped, new_folder(docs, "site-lines"))
 
-    stays = lambda line: ~F.coalesce(F.array_contains("line_dropped", F.xxhash64(F.trim(line))), F.lit(False)) | (F.trim(line) == "")
-    touched = F.arrays_overlap("line_dropped", line_keys)
-    kept = F.when(touched, F.filter(F.split("text", "\n"), stays)).otherwise(F.split("text", "\n"))
-    return docs.join(dropped, F.col(site).eqNullSafe(F.col("line_site")), "left") \
+    text = F.col("row.text")
+    lines_of = F.split(text, "\n")
+    key = lambda line: F.xxhash64(F.trim(line))
+    stays = lambda line: ~F.coalesce(F.array_contains("line_dropped", key(line)), F.lit(False)) | (F.trim(line) == "")
+    touched = F.arrays_overlap("line_dropped", F.transform(lines_of, lambda line: F.when(F.trim(line) != "", key(line))))
+    kept = F.when(touched, F.filter(lines_of, stays)).otherwise(lines_of)
+    # The rows travel as one column, so no name of theirs can clash.
+    rows = docs.select(F.struct("*").alias("row")).join(dropped, F.col(f"row.`{site}`").eqNullSafe(F.col("line_site")), "left") \
         .withColumn("line_kept", kept) \
-        .withColumn("line_count", F.coalesce(F.size(F.split("text", "\n")), F.lit(0))) \
+        .withColumn("line_count", F.coalesce(F.size(lines_of), F.lit(0))) \
         .withColumn("line_drops", F.coalesce(F.col("line_count") - F.size("line_kept"), F.lit(0))) \
-        .withColumn("text", F.when(F.col("line_drops") > 0, F.array_join("line_kept", "\n")).otherwise(F.col("text"))) \
-        .select(*docs.columns, "line_count", "line_drops")
+        .withColumn("line_text", F.when(F.col("line_drops") > 0, F.array_join("line_kept", "\n")).otherwise(text))
+    columns = [F.col("line_text").alias(c) if c == "text" else F.col(f"row.`{c}`") for c in docs.columns if c not in ("line_count", "line_drops")]
+    return rows.select(*columns, "line_count", "line_drops")
 
 
 def _sketch(text: F.Column) -> F.Column:

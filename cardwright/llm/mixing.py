@@ -18,9 +18,10 @@ def mix_sources(docs: DataFrame, **settings) -> DataFrame:
     says, which also takes the settings. Rows that repeat in full are taken equally often."""
     plan = plan_mix(docs, **settings).where("copies > 0") \
         .groupBy(F.col("doc_id").alias("mix_id"), F.col("tag").alias("mix_tag")).agg(F.max("copies").alias("mix_copies"))
-    return docs.withColumn("mix_text_tag", F.xxhash64("text")) \
-        .join(plan, F.col("doc_id").eqNullSafe(F.col("mix_id")) & (F.col("mix_text_tag") == F.col("mix_tag"))) \
-        .withColumn("mix_copy", F.explode(F.sequence(F.lit(1).cast("long"), "mix_copies"))).select(*docs.columns)
+    # The rows travel as one column, so no name of theirs can clash.
+    return docs.select(F.struct("*").alias("row")) \
+        .join(plan, F.col("row.doc_id").eqNullSafe(F.col("mix_id")) & (F.xxhash64("row.text") == F.col("mix_tag"))) \
+        .select("row", F.explode(F.sequence(F.lit(1).cast("long"), "mix_copies"))).select("row.*")
 
 
 def plan_mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0,

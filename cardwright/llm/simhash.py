@@ -54,7 +54,8 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -
     gone = near_duplicates(docs, shingle, max_bits).where("doc_id <> component_id") \
         .select(F.col("doc_id").alias("repeated_id")).distinct()
     gone = saved(gone, new_folder(docs, "repeated"))  # Spark then knows its size and broadcasts it only if it is small
-    return docs.join(gone, F.col("doc_id") == F.col("repeated_id"), "left_anti")
+    # The rows travel as one column, so no name of theirs can clash.
+    return docs.select(F.struct("*").alias("row")).join(gone, F.col("row.doc_id") == F.col("repeated_id"), "left_anti").select("row.*")
 
 
 def near_pairs(prints: DataFrame, max_bits: int, agreeing: int = 2) -> DataFrame:
@@ -136,7 +137,7 @@ def near_in_buckets(values: np.ndarray, sizes: np.ndarray, max_bits: int) -> tup
     place = np.full(len(table), -1)
     place[cell] = np.arange(len(values))
     bits = np.unpackbits(table.view(np.uint8).reshape(-1, 64, 8), axis=2, bitorder="little")  # block, value, bit
-    planes = np.packbits(bits.transpose(2, 0, 1), axis=2, bitorder="little").view(np.uint64)[:, :, 0]
+    planes = np.ascontiguousarray(np.packbits(bits.transpose(2, 0, 1), axis=2, bitorder="little")).view(np.uint64)[:, :, 0]
     unused = np.packbits((place < 0).reshape(-1, 64), axis=1, bitorder="little").view(np.uint64)[:, 0]
 
     count = blocks_of[bucket]
