@@ -101,11 +101,12 @@ def _features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _train_shard(table: pa.Table) -> pa.Table:
     table = table.sort_by("doc_id")
-    features, starts = _features(table.column("text").combine_chunks())
     examples = []
-    for first, last in zip(starts, starts[1:]):
-        index, count = np.unique(features[first:last], return_counts=True)
-        examples.append((np.append(index, 1 << HASH_BITS), np.append(SCALE * count / max(1, last - first), 1.0)))
+    for batch in text_slices(iter(table.combine_chunks().to_batches()), "text"):
+        features, starts = _features(batch.column("text"))
+        for first, last in zip(starts, starts[1:]):
+            index, count = np.unique(features[first:last], return_counts=True)
+            examples.append((np.append(index, 1 << HASH_BITS), np.append(SCALE * count / max(1, last - first), 1.0)))
     labels = table.column("quality").to_numpy()
     z, n = np.zeros((2, (1 << HASH_BITS) + 1))
 

@@ -16,8 +16,17 @@ from cardwright.sources import storage
 from cardwright.sources.tables import table_path
 
 
+#: Rows that Spark hands to a Python worker at once. Texts are long, and executors hold several copies of such a batch.
+ROWS_AT_ONCE = 1000
+
+
+def _small_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_AT_ONCE))
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts; it learns from the labelled documents of the tables folder."""
+    _small_batches(spark)
     labelled = spark.read.parquet(table_path(sf_dir, "documents"))
     weights = quality.train(labelled, spark.read.parquet(table_path(sf_dir, "labels")))
     return quality.keep_good(docs, weights, LEAST_QUALITY)
@@ -32,11 +41,13 @@ def drop_site_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group whose SimHash fingerprints differ in four bits or fewer."""
+    _small_batches(spark)
     return simhash.drop_near_duplicates(docs, shingle=4, max_bits=4)
 
 
 def drop_test_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item, copied or edited."""
+    _small_batches(spark)
     return contamination.drop_contaminated(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
 
 
