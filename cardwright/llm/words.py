@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 19
 BYTE_STEP, WORD_STEP, CHECK_STEP = 0x9E3779B97F4A7C15, 0xD1B54A32D192ED03, 0xA0761D6478BD642F
 
 #: Class of each byte: 0 separates words (space, tab to carriage return), all other bytes belong to words.

@@ -16,12 +16,12 @@ from cardwright.sources import storage
 from cardwright.sources.tables import table_path
 
 
-#: Rows that Spark hands to a Python worker at once. Texts are long, and executors hold several copies of such a batch.
-ROWS_AT_ONCE = 1000
+#: Bytes that Spark hands to a Python worker at once, however long the texts are. Executors hold several copies of them.
+BYTES_AT_ONCE = 2 << 20
 
 
 def _small_batches(spark: SparkSession) -> None:
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ROWS_AT_ONCE))
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BYTES_AT_ONCE))
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
