@@ -46,7 +46,8 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = 8000) -> np.ndarra
         .orderBy(F.xxhash64("labelled_id"), "labelled_id", "quality").limit(max_rows)
     shards = docs.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("labelled_id")) \
         .withColumn("shard", F.pmod(F.xxhash64(F.lit(1), "doc_id"), F.lit(SHARDS))) \
-        .groupBy("shard").applyInArrow(_train_shard, "rows long, weights binary").orderBy("rows", "weights").collect()
+        .groupBy("shard").applyInArrow(_train_shard, "rows long, weights binary").collect()
+    shards.sort()  # sums of floats depend on their order
     if not shards:
         return np.zeros((1 << HASH_BITS) + 1, np.float32)
     return np.average([np.frombuffer(s.weights, np.float32) for s in shards], axis=0,
