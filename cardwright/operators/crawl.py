@@ -117,6 +117,16 @@ def crawl_status(facts: DataFrame, accepted: DataFrame) -> DataFrame:
     )
 
 
+def catalog_sizes(status: DataFrame) -> DataFrame:
+    """Each complete crawl's catalog total beside that of the feed's previous complete crawl, and whether it shrank."""
+    earlier = Window.partitionBy("feed_id").orderBy("run_date")
+    return status.where("status = 'complete'").select(
+        *CRAWL, "total", F.lag("run_date").over(earlier).alias("previous_date"),
+        F.lag("total").over(earlier).alias("previous_total")).select(
+        "*", (F.col("total") - F.col("previous_total")).alias("change"),
+        F.coalesce(F.col("total") < F.col("previous_total"), F.lit(False)).alias("shrunk"))
+
+
 def snapshot_lines(accepted: DataFrame, status: DataFrame) -> DataFrame:
     """Raw snapshot lines of complete crawls: one line per accepted page, body unchanged."""
     complete = status.where(F.col("status") == "complete").select(*CRAWL)

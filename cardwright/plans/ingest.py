@@ -74,6 +74,11 @@ def crawl_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Crawls(responses(spark, tables_dir)).status
 
 
+def feed_catalog_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog totals of complete crawls compared with the feed's previous one, to flag catalogs that shrink."""
+    return K.catalog_sizes(Crawls(responses(spark, tables_dir)).status)
+
+
 def ingest_progress(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Cards fetched so far against the reported total, for every accepted page."""
     return K.ingest_progress(Crawls(responses(spark, tables_dir)).accepted)

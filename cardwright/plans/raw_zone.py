@@ -16,7 +16,7 @@ from cardwright.operators.changes import card_runs
 from cardwright.operators.search import check_term, where_any
 from cardwright.operators.union import concat_pages
 from cardwright.plans.common import LAST_STORED_DAY, day_lines, new_layout, raw_lines
-from cardwright.sources import zones
+from cardwright.sources import json_days, zones
 from cardwright.sources.tables import read_table
 from cardwright.spec import CURATED_FIELDS, CURATED_SCHEMA, DEFAULT_SPEC, RAW_LINE_SCHEMA
 
@@ -94,6 +94,18 @@ def curate_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return zones.read_zone(spark, layout.curated, CURATED_SCHEMA)
 
 
+def json_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every stored day's curated cards, read back from JSON Lines in plain YYYY/MM/DD folders."""
+    layout = new_layout(spark, "json-zone")
+    lines = raw_lines(spark, tables_dir)
+    zones.write_snapshot(C.curate(lines), layout.curated)
+    target = f"{layout.root}/json"
+    for day in lines.select("year", "month", "day").distinct().collect():  # one row per stored day
+        date = "-".join(day)
+        json_days.write_json_day(zones.read_snapshot(spark, layout.curated, date, CURATED_SCHEMA), target, date)
+    return json_days.read_json_days(spark, target)
+
+
 def curate_day(spark: SparkSession, tables_dir: str, date: str | dt.date = LAST_STORED_DAY) -> DataFrame:
     """Curated cards of one stored day, as the daily job does; only that day's lines are read."""
     layout = new_layout(spark, "curate-day")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardwright.functions.patterns import mode_used
 from cardwright.operators import search as S
+from cardwright.operators import typing_runs
 from cardwright.sources.tables import read_table
 from cardwright.spec import CURATED_FIELDS, DEFAULT_SPEC
 
@@ -58,6 +59,17 @@ def search_many(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.search_many(_docs(spark, tables_dir), _logged_terms(spark, tables_dir))
 
 
+def term_hit_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many served cards match each valid logged term, before the cut to 20."""
+    counts = S.term_match_counts(_docs(spark, tables_dir), _logged_terms(spark, tables_dir))
+    return counts.where("valid").select("term", "mode_used", "matches")
+
+
+def finished_searches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The searches that users finished typing, out of a log with one request per keystroke."""
+    return typing_runs.finished_searches(read_table(spark, tables_dir, "search_log"))
+
+
 def search_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The JSON envelope the client receives for every valid logged term, empty array when no hit."""
     docs = _docs(spark, tables_dir)

@@ -1,8 +1,9 @@
 """Ingest recorded responses as they arrive, writing each crawl's raw snapshot once it is complete.
 
-Each micro-batch lands its responses (partitioned by run date), re-checks only the crawls the batch
-touched against everything landed for them so far, and writes the crawls that became complete and were not
-written before. Responses that arrive far out of place still count toward their crawl.
+Each micro-batch lands its responses (partitioned by run date) and re-checks only the crawls the batch touched against
+everything landed for them so far. A crawl is written when it becomes complete, and again only if a late response changes
+which pages it accepts; a crawl that such a response shows to be incomplete is emptied. So the raw zone ends as one
+batch job over all responses leaves it, in whatever order they arrive.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cardwright.functions.dates import date_parts
 from cardwright.operators.crawl import snapshot_lines
 from cardwright.plans.ingest import Crawls
 from cardwright.sources import storage, zones
@@ -37,23 +39,30 @@ def _landed(spark: SparkSession, folders: IngestStreamFolders, touched: DataFram
 
 
 def _written_before(spark: SparkSession, folders: IngestStreamFolders, batch_id: int) -> DataFrame:
+    """The pages (as one hash) that earlier batches last wrote for each crawl; null if it was emptied."""
     if not storage.exists(spark, folders.written):
-        return spark.createDataFrame([], "feed_id bigint, run_date date")
-    written = spark.read.schema("feed_id bigint, run_date date, batch int").parquet(folders.written)
-    return written.where(F.col("batch") < batch_id).select(*CRAWL)
+        return spark.createDataFrame([], "feed_id bigint, run_date date, written_pages bigint")
+    written = spark.read.schema("feed_id bigint, run_date date, pages_hash bigint, batch int").parquet(folders.written)
+    return written.where(F.col("batch") < batch_id).groupBy(*CRAWL).agg(F.max_by("pages_hash", "batch").alias("written_pages"))
 
 
 def ingest_batch(batch: DataFrame, batch_id: int, folders: IngestStreamFolders) -> None:
     """Process one micro-batch (idempotent for a given batch id)."""
     spark = batch.sparkSession
     batch.write.mode("overwrite").partitionBy("run_date").parquet(f"{folders.landing}/batch={batch_id:010d}")
-    touched = batch.select(*CRAWL).distinct()
-    crawls = Crawls(_landed(spark, folders, touched))
-    fresh = crawls.status.where(F.col("status") == "complete").select(*CRAWL).join(
-        _written_before(spark, folders, batch_id), CRAWL, "left_anti")
-    # Crawls complete for the first time: written once; a crawl already written is never rewritten.
-    zones.write_snapshot(snapshot_lines(crawls.accepted, crawls.status.join(fresh, CRAWL, "left_semi")), folders.raw)
-    fresh.write.mode("overwrite").parquet(f"{folders.written}/batch={batch_id}")
+    crawls = Crawls(_landed(spark, folders, batch.select(*CRAWL).distinct()))
+    complete = crawls.status.where(F.col("status") == "complete").select(*CRAWL, F.lit(True).alias("complete"))
+    pages = crawls.accepted.groupBy(*CRAWL).agg(F.bit_xor(F.xxhash64("page", "response_id")).alias("accepted_pages"))
+    now = crawls.status.select(*CRAWL).join(complete, CRAWL, "left").join(pages, CRAWL, "left").select(
+        *CRAWL, F.when(F.col("complete"), F.col("accepted_pages")).alias("pages_hash"))
+    changed = now.join(_written_before(spark, folders, batch_id), CRAWL, "left") \
+        .where(~F.col("pages_hash").eqNullSafe(F.col("written_pages"))).select(*CRAWL, "pages_hash")
+    # The zone is written before the record of it: a batch that stops between them is done again as a whole.
+    year, month, day = date_parts(F.col("run_date"))
+    days = changed.select(year.alias("year"), month.alias("month"), day.alias("day"), "feed_id")
+    lines = snapshot_lines(crawls.accepted, crawls.status.join(changed, CRAWL, "left_semi"))
+    zones.write_snapshot(lines, folders.raw, made_from=days)
+    changed.write.mode("overwrite").parquet(f"{folders.written}/batch={batch_id}")
     crawls.failed().write.mode("overwrite").parquet(f"{folders.failed}/batch={batch_id}")
 
 

@@ -45,6 +45,9 @@ CHECKED = [
     (serving.refresh_from_url, "refreshed_collection"),
     (serving.publish_changes, "publish_changes"),
     (raw_zone.card_history, "card_history"),
+    (raw_zone.json_zone, "cards_by_folder"),
+    (ingest.feed_catalog_sizes, "catalog_sizes"),
+    (search_jobs.finished_searches, "finished_searches"),
     (search_jobs.search_cards, "first_matches_drake"),
     (search_jobs.search_literal, "first_literal_matches"),
     (search_jobs.search_empty, "first_documents"),

@@ -1,5 +1,10 @@
+import datetime as dt
+
 from cardwright.operators.cards import curate
+from cardwright.plans.ingest import Crawls
+from cardwright.spec import RESPONSE_SCHEMA
 from cardwright.streaming.curate import read_curated_sink, start_curate_stream
+from cardwright.streaming.ingest import read_ingested, start_ingest_stream
 from fixtures import raw_lines
 
 
@@ -16,3 +21,29 @@ def test_curate_stream_resumes_without_loss_or_repeat(spark, scratch):
     expected = sorted(map(tuple, curate(days[0].unionByName(days[1]).unionByName(days[2]).unionByName(
         days[2].where("page = 1"))).collect()))
     assert got == expected
+
+
+def _response(response_id, page, attempt, last=False):
+    """A made-up page of two cards; the catalog has four."""
+    headers = {"count": "2", "total-count": "4"} | ({} if last else {"link": '<p?page=2>; rel="next"'})
+    body = '{"cards":[{"name":"a%d"},{"name":"b"}]}' % response_id
+    return (response_id, 1, dt.date(2026, 12, 1), page, attempt, dt.datetime(2026, 12, 1, 18, 56), "p", 200, headers, body)
+
+
+def test_ingest_stream_follows_late_responses(spark, scratch):
+    arrivals = [
+        [_response(1, 1, 2)],
+        [_response(2, 2, 1, last=True)],  # complete
+        [_response(3, 1, 1)],  # a smaller attempt arrives late and is the one to take
+        [_response(4, 3, 1)],  # a third page shows that the crawl is not complete
+        [_response(5, 3, 0, last=True)],
+    ]
+    seen, found = [], []
+    for number, rows in enumerate(arrivals):
+        seen += rows
+        spark.createDataFrame(rows, RESPONSE_SCHEMA).coalesce(1).write.parquet(f"{scratch}/in/{number}")
+        start_ingest_stream(spark, f"{scratch}/in/*", f"{scratch}/out").awaitTermination()
+        stored = sorted(map(tuple, read_ingested(spark, f"{scratch}/out").collect()))
+        assert stored == sorted(map(tuple, Crawls(spark.createDataFrame(seen, RESPONSE_SCHEMA)).lines().collect()))
+        found.append(len(stored))
+    assert found == [0, 2, 2, 0, 0]
