@@ -62,6 +62,25 @@ def search_pattern(term: Column, mode: Column) -> Column:
             .otherwise(_java_pattern(term)))
 
 
+# A pattern with one of these is not taken apart: escapes, character classes, and groups that set flags or look around.
+NOT_TAKEN_APART = r"\\|\[|\(\?"
+INNERMOST_GROUP = r"\([^()]*\)"
+GROUP_DEPTH = 3
+# Anything that is repeated may be missing or stand apart from what follows it.
+REPEATED = r"(?s).(?:[*+?]|\{\d+(?:,\d*)?\})+"
+
+
+def required_text(term: Column, mode: Column) -> Column:
+    """ASCII texts, one a line and in lower case, that every match of a valid term contains. Empty where none is known."""
+    rest = term
+    for _ in range(GROUP_DEPTH):
+        rest = F.regexp_replace(rest, INNERMOST_GROUP, "\n")
+    rest = F.regexp_replace(F.regexp_replace(rest, REPEATED, "\n"), r"[.^$]", "\n")
+    known = ~term.rlike(NOT_TAKEN_APART) & ~rest.rlike(r"[|()]")
+    texts = F.when(mode == F.lit("literal"), term).when(known, rest).otherwise(F.lit(""))
+    return F.lower(F.regexp_replace(texts, r"[^\x20-\x7E]", "\n"))
+
+
 def matches_any(columns: list[Column], pattern: Column) -> Column:
     """True when any column, each on its own, contains a match; null values never match."""
     tests = [F.coalesce(F.regexp_like(c, pattern), F.lit(False)) for c in columns]

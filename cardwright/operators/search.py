@@ -13,7 +13,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cardwright.functions.patterns import matches_any, mode_used, search_pattern, term_problem
+from cardwright.functions.patterns import matches_any, mode_used, required_text, search_pattern, term_problem
 from cardwright.spec import CURATED_FIELDS, DEFAULT_SPEC, CatalogSpec
 
 # Characters outside ASCII that match an ASCII letter when case is ignored, and those letters.
@@ -86,40 +86,43 @@ def folded(value: Column) -> Column:
 def match_keys(terms: DataFrame) -> DataFrame:
     """Valid (term, mode_used) pairs with ``_key``, equal for pairs that match exactly the same documents, and what that
     key is matched with: ``_plain``, a lower-case text, or else ``_pattern``. Plain are printable ASCII terms that are
-    searched literally or hold no regex metacharacter."""
+    searched literally or hold no regex metacharacter. ``_required`` lists texts that every match contains, one a line."""
     valid = terms.where("valid").select("term", "mode_used")
     plain = F.when(F.col("term").rlike(PLAIN_TERM) & ((F.col("mode_used") == "literal") | ~F.col("term").rlike(REGEX_META)),
                    F.lower("term"))
     return valid.select(
         "term", "mode_used", plain.alias("_plain"),
         F.coalesce(F.concat(F.lit("plain:"), plain), F.concat("mode_used", F.lit(":"), "term")).alias("_key"),
-        F.when(plain.isNull(), search_pattern(F.col("term"), F.col("mode_used"))).alias("_pattern"))
+        F.when(plain.isNull(), search_pattern(F.col("term"), F.col("mode_used"))).alias("_pattern"),
+        F.coalesce(plain, required_text(F.col("term"), F.col("mode_used"))).alias("_required"))
 
 
 def key_hits(docs: DataFrame, keyed: DataFrame, spec: CatalogSpec = DEFAULT_SPEC) -> DataFrame:
     """Every (_key, document) match; ``docs`` has a unique ``_id``.
 
-    A plain key is compared only with the documents that hold its rarest run of three characters. Shorter keys,
-    which match a large part of all documents, and real patterns are tested on every document.
+    A key is compared only with the documents that hold the rarest run of three characters that all its matches contain.
+    Keys without such a run, which match a large part of all documents or are mostly wildcards, are tested on every one.
     """
-    keys = keyed.select("_key", "_plain", "_pattern").distinct()
+    runs = F.filter(_grams(F.col("_required")), lambda run: ~F.contains(run, F.lit("\n")))
+    keys = keyed.select("_key", "_plain", "_pattern", runs.alias("_runs")).distinct()
     names = [f"_folded_{c}" for c in spec.search_columns]
     texts = docs.withColumns({name: folded(F.col(c)) for name, c in zip(names, spec.search_columns)})
     holds = reduce(or_, [F.coalesce(F.contains(F.col(name), F.col("_plain")), F.lit(False)) for name in names])
 
-    long = F.coalesce(F.length("_plain"), F.lit(0)) >= GRAM
+    matches = F.when(F.col("_plain").isNotNull(), holds).otherwise(
+        matches_any([F.col(c) for c in spec.search_columns], F.col("_pattern")))
+
+    has_runs = F.size("_runs") > 0
     doc_grams = texts.select("_id", F.explode(F.array_distinct(F.concat(*[_grams(F.col(n)) for n in names]))).alias("_gram"))
     frequency = doc_grams.groupBy("_gram").agg(F.count(F.lit(1)).alias("_n"))
-    rarest = keys.where(long).select("_key", "_plain", F.explode(_grams(F.col("_plain"))).alias("_gram")) \
-        .join(frequency, "_gram", "left").groupBy("_key", "_plain") \
+    rarest = keys.where(has_runs).select("_key", "_plain", "_pattern", F.explode("_runs").alias("_gram")) \
+        .join(frequency, "_gram", "left").groupBy("_key", "_plain", "_pattern") \
         .agg(F.min(F.struct(F.coalesce("_n", F.lit(0)), "_gram")).alias("_rarest")) \
-        .select("_key", "_plain", "_rarest._gram")
-    looked_up = doc_grams.join(rarest, "_gram").drop("_gram").join(texts, "_id").where(holds)
+        .select("_key", "_plain", "_pattern", "_rarest._gram")
+    looked_up = doc_grams.join(rarest, "_gram").drop("_gram").join(texts, "_id").where(matches)
 
-    matches = F.when(F.col("_plain").isNotNull(), holds).otherwise(
-        matches_any([F.col(c) for c in spec.search_columns], F.col("_pattern")))
     # A join without an equality needs one side on every executor. It is the terms, so documents are read in place.
-    tested = texts.join(F.broadcast(keys.where(~long)), matches)
+    tested = texts.join(F.broadcast(keys.where(~has_runs).drop("_runs")), matches)
     columns = [*docs.columns, "_key"]
     return looked_up.select(*columns).union(tested.select(*columns))
 

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from cardwright.functions.patterns import required_text
 from cardwright.operators import search as S
 from fixtures import curated_docs
 
@@ -122,3 +123,30 @@ def test_term_usage_counts_requests_sessions_and_late(spark):
     got = {(r["term"], r["mode_used"]): (r["requests"], r["sessions"], r["late_requests"])
            for r in term_usage(log).collect()}
     assert got == {("bog", "regex"): (2, 2, 1), ("bog", "literal"): (1, 1, 0), (None, "regex"): (1, 1, 0)}
+
+
+def test_patterns_are_looked_up_by_texts_that_matches_contain(spark):
+    terms = {
+        "draw a card.": ["draw a card"], "^drake$": ["drake"], "flyi?ng": ["fly", "ng"], "ab{2}cde": ["a", "cde"],
+        "red (ring|bolt)+ now": ["red ", " now"], "((a|b)c)*def": ["def"], "{T}: add": ["{t}: add"], "a|b": [], r"\bdrake": [],
+        "[xy]drake": [], "(?x)a b c": [], "æther well": ["ther well"], "dra+ke": ["dr", "ke"], "a*?bcd": ["bcd"],
+    }
+    rows = spark.createDataFrame([(t,) for t in terms], "term string") \
+        .select("term", required_text(F.col("term"), F.lit("regex")).alias("texts")).collect()
+    assert {r.term: [t for t in r.texts.split("\n") if t] for r in rows} == terms
+
+
+def test_batch_search_of_patterns_equals_single_searches(spark):
+    values = ["Ash Drake", "ash drakke", "Red ring now", "red now", "red ringbolt now", "{T}: Add {G}", "ÆTHER WELL", "æther  well",
+              "draw a card", "Draw a card!", "Draw a card.\n", "abbcde", "aBcDe", "Kite flying", "flyng", "", "xyz\nend"]
+    docs = spark.createDataFrame([(f"{i:02d}", v, None, values[-i]) for i, v in enumerate(values)],
+                                 "_id string, name string, text string, artist string")
+    terms = ["dra+ke", "drak*e", "^ash.drake$", "red (ring|bolt)* ?now", "red (ring|bolt)+ now", "{t}: add", "æther well",
+             "æther +well", "card.", "card.$", "ab{2}cde", "ab{1,}cde", "kite.fl", "flyi?ng", "z.end", "z$", "drake|xyz", r"\bnow", "[ae]sh"]
+    asked = S.term_checks(spark.createDataFrame([(t, m) for t in terms for m in ("regex", "literal")], "search_param string, mode string"))
+    found = {}
+    for row in S.search_many(docs, asked).collect():
+        found.setdefault((row.term, row.mode_used), set()).add(row["_id"])
+    for term in terms:
+        for mode in ("regex", "literal"):
+            assert found.get((term, mode), set()) == {r["_id"] for r in S.search(docs, term, mode).collect()}, (term, mode)
