@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from cardwright.functions.dates import date_parts
 from cardwright.operators.crawl import snapshot_lines
 from cardwright.plans.ingest import Crawls
 from cardwright.sources import storage, zones
@@ -57,12 +56,12 @@ def ingest_batch(batch: DataFrame, batch_id: int, folders: IngestStreamFolders)
         *CRAWL, F.when(F.col("complete"), F.col("accepted_pages")).alias("pages_hash"))
     changed = now.join(_written_before(spark, folders, batch_id), CRAWL, "left") \
         .where(~F.col("pages_hash").eqNullSafe(F.col("written_pages"))).select(*CRAWL, "pages_hash")
-    # The zone is written before the record of it: a batch that stops between them is done again as a whole.
-    year, month, day = date_parts(F.col("run_date"))
-    days = changed.select(year.alias("year"), month.alias("month"), day.alias("day"), "feed_id")
-    lines = snapshot_lines(crawls.accepted, crawls.status.join(changed, CRAWL, "left_semi"))
-    zones.write_snapshot(lines, folders.raw, made_from=days)
-    changed.write.mode("overwrite").parquet(f"{folders.written}/batch={batch_id}")
+    # A batch that stops part way is done again as a whole: only the record of earlier batches counts.
+    changed.coalesce(1).write.mode("overwrite").parquet(f"{folders.written}/batch={batch_id}")
+    changed = spark.read.schema(changed.schema).parquet(f"{folders.written}/batch={batch_id}")
+    zones.write_snapshot(snapshot_lines(crawls.accepted, crawls.status.join(changed, CRAWL, "left_semi")), folders.raw)
+    for gone in changed.where("pages_hash is null").collect():  # a few crawls that turned out to be incomplete
+        zones.write_day(spark.createDataFrame([], RAW_LINE_SCHEMA), folders.raw, gone.feed_id, gone.run_date)
     crawls.failed().write.mode("overwrite").parquet(f"{folders.failed}/batch={batch_id}")
 
 
