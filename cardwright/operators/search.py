@@ -102,6 +102,9 @@ def key_hits(docs: DataFrame, keyed: DataFrame, spec: CatalogSpec = DEFAULT_SPEC
 
     A key is compared only with the documents that hold the rarest run of three characters that all its matches contain.
     Keys without such a run, which match a large part of all documents or are mostly wildcards, are tested on every one.
+
+    The runs of all documents take far more room than their files, from which Spark estimates whether a join side is small
+    enough for every executor. So these joins ask for a merge.
     """
     runs = F.filter(_grams(F.col("_required")), lambda run: ~F.contains(run, F.lit("\n")))
     keys = keyed.select("_key", "_plain", "_pattern", runs.alias("_runs")).distinct()
@@ -116,10 +119,10 @@ def key_hits(docs: DataFrame, keyed: DataFrame, spec: CatalogSpec = DEFAULT_SPEC
     doc_grams = texts.select("_id", F.explode(F.array_distinct(F.concat(*[_grams(F.col(n)) for n in names]))).alias("_gram"))
     frequency = doc_grams.groupBy("_gram").agg(F.count(F.lit(1)).alias("_n"))
     rarest = keys.where(has_runs).select("_key", "_plain", "_pattern", F.explode("_runs").alias("_gram")) \
-        .join(frequency, "_gram", "left").groupBy("_key", "_plain", "_pattern") \
+        .join(frequency.hint("merge"), "_gram", "left").groupBy("_key", "_plain", "_pattern") \
         .agg(F.min(F.struct(F.coalesce("_n", F.lit(0)), "_gram")).alias("_rarest")) \
         .select("_key", "_plain", "_pattern", "_rarest._gram")
-    looked_up = doc_grams.join(rarest, "_gram").drop("_gram").join(texts, "_id").where(matches)
+    looked_up = doc_grams.hint("merge").join(rarest, "_gram").drop("_gram").join(texts.hint("merge"), "_id").where(matches)
 
     # A join without an equality needs one side on every executor. It is the terms, so documents are read in place.
     tested = texts.join(F.broadcast(keys.where(~has_runs).drop("_runs")), matches)

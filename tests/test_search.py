@@ -3,6 +3,8 @@ from pyspark.sql import functions as F
 
 from cardwright.functions.patterns import required_text
 from cardwright.operators import search as S
+from cardwright.plans import search as jobs
+from cardwright.streaming.search import start_search_stream
 from fixtures import curated_docs
 
 CASES = [
@@ -150,3 +152,36 @@ def test_batch_search_of_patterns_equals_single_searches(spark):
     for term in terms:
         for mode in ("regex", "literal"):
             assert found.get((term, mode), set()) == {r["_id"] for r in S.search(docs, term, mode).collect()}, (term, mode)
+
+
+def broadcast_parts(df):
+    """The parts of a query's plan whose rows are sent to every executor."""
+    parts, depth = [], None
+    for line in df._jdf.queryExecution().executedPlan().toString().splitlines():
+        at = len(line) - len(line.lstrip(" :+-"))
+        if depth is not None and at > depth:
+            parts[-1] += line
+        else:
+            depth = None
+            if "BroadcastExchange" in line:
+                parts.append(line)
+                depth = at
+    return parts
+
+
+@pytest.fixture()
+def served(spark, scratch):
+    # Made-up requests.
+    curated_docs(spark).write.parquet(f"{scratch}/published_cards.parquet")
+    spark.sql("""SELECT 1L AS session_id, timestamp'2026-12-01 10:00:00' AS ts, timestamp'2026-12-01 10:00:01' AS logged_at,
+                 term AS search_param, 'regex' AS mode FROM VALUES ('drake'), ('^bog'), ('') AS t(term)""") \
+        .write.parquet(f"{scratch}/search_log.parquet")
+    return scratch
+
+
+@pytest.mark.parametrize("job", [
+    "search_match_count",
+])
+def test_documents_are_not_sent_to_every_executor(spark, served, job):
+    parts = broadcast_parts(getattr(jobs, job)(spark, served))
+    assert parts and not any("artist#" in part for part in parts)
