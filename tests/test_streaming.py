@@ -1,10 +1,11 @@
 import datetime as dt
+import glob
 
 from cardwright.operators.cards import curate
 from cardwright.plans.ingest import Crawls
 from cardwright.spec import RESPONSE_SCHEMA
 from cardwright.streaming.curate import read_curated_sink, start_curate_stream
-from cardwright.streaming.ingest import read_ingested, start_ingest_stream
+from cardwright.streaming.ingest import IngestStreamFolders, ingest_batch, read_ingested, start_ingest_stream
 from fixtures import raw_lines
 
 
@@ -47,3 +48,20 @@ def test_ingest_stream_follows_late_responses(spark, scratch):
         assert stored == sorted(map(tuple, Crawls(spark.createDataFrame(seen, RESPONSE_SCHEMA)).lines().collect()))
         found.append(len(stored))
     assert found == [0, 2, 2, 0, 0]
+
+
+def test_changed_crawls_are_found_by_several_tasks(spark, scratch):
+    # Made-up responses: twenty crawls of one page.
+    at = dt.datetime(2026, 12, 1, 19)
+    responses = spark.createDataFrame(
+        [(i, i, at.date(), 1, 1, at, "u", 200, {"count": "1", "total-count": "1"}, '{"cards":[{"name":"Bog Rat"}]}') for i in range(20)],
+        RESPONSE_SCHEMA)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ingest_batch(responses, 0, IngestStreamFolders(scratch))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert read_ingested(spark, scratch).count() == 20
+    assert len(glob.glob(f"{scratch}/written/batch=0/part-*")) > 1
