@@ -74,7 +74,7 @@ def search_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The JSON envelope the client receives for every valid logged term, empty array when no hit."""
     docs = _docs(spark, tables_dir)
     terms = _logged_terms(spark, tables_dir)
-    hits = S.search_many(docs, terms).join(docs, "_id")
+    hits = S.search_many(docs, terms).join(docs.hint("merge"), "_id")  # documents are far larger than their files
     return S.nest(hits, terms.where("valid"))
 
 
