@@ -40,24 +40,23 @@ NEARBY_WORDS = re.compile(r"\b(?:call|phone|tel|mobile|fax|e?-?mail|contact|writ
 NEARBY = 40
 
 SPAN = "struct<kind:int,start:int,end:int,base:boolean,example:int,features:array<double>>"
-SAMPLE = 20_000
 LEAST_PRECISION = 0.95
+SCORE_DIGITS = 4
 
 
-def find_personal_data(docs: DataFrame, sample: int = SAMPLE) -> DataFrame:
+def find_personal_data(docs: DataFrame) -> DataFrame:
     """(doc_id, base, spans) for every row of ``docs`` (doc_id, text).
 
     Both are arrays of (kind, start, end), in code points with the end exclusive, in the order of KINDS and then of
     start. ``spans`` holds the base spans and those that the trees add; added ones overlap no base span. The trees
-    learn from at most ``sample`` candidates, those whose place hashes lowest. If these show only one outcome, nothing
-    is added. A null text has no spans.
+    learn from the examples of all documents. If these show only one outcome, nothing is added. A null text has no spans.
     """
     found = saved(docs.select(F.col("doc_id").cast("long"), "text")
                   .mapInArrow(_candidates, f"doc_id long, found array<{SPAN}>")
                   .withColumn("row", F.monotonically_increasing_id()), new_folder(docs, "spans"))
     plain = lambda spans: F.array_sort(F.transform(spans, lambda s: F.struct(s.kind, s.start, s.end)))
     base = plain(F.filter("found", lambda s: s.base))
-    added = _accepted(found.select("row", F.explode("found").alias("span")).select("row", "span.*"), sample)
+    added = _accepted(found.select("row", F.explode("found").alias("span")).select("row", "span.*"))
     if added is None:
         return found.select("doc_id", base.alias("base"), base.alias("spans"))
     return found.join(added, "row", "left").select(
@@ -71,35 +70,40 @@ def span_list(spans: F.Column) -> F.Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s.kind), s.start, s.end)), ",")
 
 
-def _accepted(candidates: DataFrame, sample: int) -> DataFrame | None:
+def _accepted(candidates: DataFrame) -> DataFrame | None:
     """(row, added) with the candidates that pass their kind's threshold, or None if there is nothing to learn."""
-    chosen = candidates.where("example is not null").orderBy(F.xxhash64("row", "kind", "start"), "row", "kind", "start").limit(sample) \
+    examples = candidates.where("example is not null") \
         .select("kind", F.col("example").alias("label"), array_to_vector("features").alias("features"),
                 (F.pmod(F.xxhash64(F.lit(1), "row"), F.lit(4)) == 0).alias("unseen"))
-    chosen = saved(chosen, new_folder(candidates, "candidates"))
-    if chosen.where("not unseen").select("label").distinct().count() < 2:
+    examples = saved(examples, new_folder(candidates, "examples"))
+    if examples.where("not unseen").select("label").distinct().count() < 2:
         return None
-    model = GBTClassifier(maxIter=12, maxDepth=3, seed=1).fit(chosen.where("not unseen").coalesce(1))
+    model = GBTClassifier(maxIter=12, maxDepth=3, seed=1).fit(examples.where("not unseen"))
 
     def score(rows: DataFrame) -> DataFrame:
-        return model.transform(rows).withColumn("score", vector_to_array("probability")[1])
+        return model.transform(rows).withColumn("score", F.round(vector_to_array("probability")[1], SCORE_DIGITS))
 
-    limits = thresholds([(r.kind, r.score, r.label) for r in
-                         score(chosen.where("unseen")).select("kind", "score", "label").collect()])
+    # Rounded scores are few, however many examples share them.
+    seen = score(examples.where("unseen")).groupBy("kind", "score", "label").count().collect()
+    limits = thresholds([(r.kind, r.score, r.label) for r in seen], [r["count"] for r in seen])
     least = F.get(F.array(*[F.lit(limit) for limit in limits]), "kind")
     return score(candidates.where("not base").withColumn("features", array_to_vector("features"))) \
         .where(F.col("score") >= least).groupBy("row").agg(F.collect_set(F.struct("kind", "start", "end")).alias("added"))
 
 
-def thresholds(seen: list[tuple[int, float, int]]) -> list[float]:
-    """Per kind the lowest score from which on at least LEAST_PRECISION of the candidates are right (above 1: none)."""
+def thresholds(seen: list[tuple[int, float, int]], counts: list[int] | None = None) -> list[float]:
+    """Per kind the lowest score from which on at least LEAST_PRECISION of the candidates are right (above 1: none).
+
+    ``seen`` holds (kind, score, 1 if right else 0); ``counts`` says how many candidates each entry stands for, else one.
+    """
     limits = []
     for kind in range(len(KINDS)):
-        right, limit = 0, 2.0
-        ranked = sorted(((score, label) for k, score, label in seen if k == kind), reverse=True)
-        for number, (score, label) in enumerate(ranked, 1):
-            right += label
-            last_of_score = number == len(ranked) or ranked[number][0] < score
+        right, number, limit = 0, 0, 2.0
+        ranked = sorted(((score, label, count) for (k, score, label), count in zip(seen, counts or [1] * len(seen)) if k == kind),
+                        reverse=True)
+        for place, (score, label, count) in enumerate(ranked, 1):
+            right, number = right + label * count, number + count
+            last_of_score = place == len(ranked) or ranked[place][0] < score
             if last_of_score and right >= LEAST_PRECISION * number:
                 limit = score
         limits.append(limit)

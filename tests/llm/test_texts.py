@@ -220,3 +220,21 @@ def test_rewritten_personal_data_is_added(spark):
     right = sum(found[i] == [hidden[i]] for i in hidden)
     assert right >= 0.9 * len(hidden)
     assert sum(any(s.kind == 1 for s in spans) for spans in got.values()) < 30
+
+
+def test_trees_learn_from_all_examples(spark, monkeypatch):
+    # Made-up addresses: more examples than a table of 20,000 rows holds.
+    line = " ".join(f"10.0.{i % 250}.{i % 199} or {i % 9}.{i % 7}.{300 + i % 600}.4" for i in range(150))
+    docs = spark.range(100).select(F.col("id").alias("doc_id"), F.lit(line).alias("text"))
+    fitted = []
+
+    class Trees(personal_data.GBTClassifier):
+        def fit(self, rows):
+            fitted.append(rows.count())
+            return super().fit(rows)
+
+    monkeypatch.setattr(personal_data, "GBTClassifier", Trees)
+    assert all(len(r.base) == 150 for r in personal_data.find_personal_data(docs).collect())
+    examples = sum(span["example"] is not None for span in personal_data.candidates(line))
+    assert fitted[0] % examples == 0 and fitted[0] > 15_500
+    assert personal_data.thresholds([(0, 0.9, 1), (0, 0.8, 0)], [99, 5]) == [0.8, 2.0, 2.0, 2.0]
