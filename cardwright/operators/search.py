@@ -132,9 +132,8 @@ def key_hits(docs: DataFrame, keyed: DataFrame, spec: CatalogSpec = DEFAULT_SPEC
 
 def _grams(text: Column) -> Column:
     """Distinct runs of GRAM characters; none for null or shorter texts."""
-    starts = F.sequence(F.lit(1), F.length(text) - (GRAM - 1))
-    return F.when(F.length(text) >= GRAM, F.array_distinct(F.transform(starts, lambda i: F.substring(text, i, GRAM)))) \
-        .otherwise(F.array().cast("array<string>"))
+    runs = F.regexp_extract_all(text, F.lit(f"(?s)(?=(.{{{GRAM}}}))."), F.lit(1))
+    return F.array_distinct(F.coalesce(runs, F.array().cast("array<string>")))
 
 
 def term_hits(docs: DataFrame, terms: DataFrame, spec: CatalogSpec = DEFAULT_SPEC) -> DataFrame:

@@ -180,7 +180,7 @@ def served(spark, scratch):
 
 
 @pytest.mark.parametrize("job", [
-    "search_match_count",
+    "search_match_count", "search_many",
 ])
 def test_documents_are_not_sent_to_every_executor(spark, served, job):
     parts = broadcast_parts(getattr(jobs, job)(spark, served))
