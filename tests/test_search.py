@@ -180,7 +180,7 @@ def served(spark, scratch):
 
 
 @pytest.mark.parametrize("job", [
-    "search_match_count", "search_many", "search_replay", "search_term_stats",
+    "search_match_count", "search_many", "search_replay", "search_term_stats", "term_hit_counts",
 ])
 def test_documents_are_not_sent_to_every_executor(spark, served, job):
     parts = broadcast_parts(getattr(jobs, job)(spark, served))
