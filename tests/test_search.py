@@ -185,3 +185,17 @@ def served(spark, scratch):
 def test_documents_are_not_sent_to_every_executor(spark, served, job):
     parts = broadcast_parts(getattr(jobs, job)(spark, served))
     assert parts and not any("artist#" in part for part in parts)
+
+
+def test_stream_does_not_send_documents_to_every_executor(spark, served, monkeypatch):
+    parts, search_many = [], S.search_many
+
+    def watched(docs, terms):
+        hits = search_many(docs, terms)
+        parts.extend(broadcast_parts(hits))
+        return hits
+
+    monkeypatch.setattr(S, "search_many", watched)
+    docs = spark.read.parquet(f"{served}/published_cards.parquet")
+    start_search_stream(spark, docs, f"{served}/search_log.parquet", f"{served}/hits", f"{served}/checkpoint").awaitTermination()
+    assert parts and not any("artist#" in part for part in parts)
